@@ -19,4 +19,4 @@ def day_label(d: Column) -> Column:
 
 def amount_label(units: Column) -> Column:
     """'$' then the amount with two decimals and no separators: $-12.00."""
-    return F.concat(F.lit("$"), F.format_string("%.2f", units.cast("decimal(20,2)")))
+    return F.concat(F.lit("$"), units.cast("decimal(20,2)").cast("string"))
