@@ -10,6 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centwise.session import work_dir
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that scans as fewer partitions than the cluster has cores.
+
+    A large table arrives in many file splits and is left alone; a table
+    stored as one or two row groups would otherwise run every per-row step
+    of its stage in one task. Rows are hash-partitioned on ``keys`` (which
+    should be close to unique): unlike round-robin this needs no local sort
+    to stay deterministic on retry. The spread copy is checkpointed to the
+    shared folder, because Catalyst would otherwise push later filters
+    below the repartition, back into the single scan task, and every branch
+    of a plan would rescan the table.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        work_dir(spark)
+        return df.repartition(cores, *keys).checkpoint(eager=True)
+    return df
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The parquet table ``name`` of ``tables_dir``."""
@@ -18,7 +40,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw statement lines: upload_id, line_no and four text fields."""
-    return read_table(spark, tables_dir, "statement_lines")
+    return spread(read_table(spark, tables_dir, "statement_lines"), "upload_id", "line_no")
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +57,7 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earlier tool's ledger export, in stored column order."""
-    return read_table(spark, tables_dir, "master_record")
+    return spread(read_table(spark, tables_dir, "master_record"), "file_row")
 
 
 def txn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
