@@ -427,3 +427,55 @@ def validate_accounts(spark: SparkSession, d: str) -> DataFrame:
 def check_headers(spark: SparkSession, d: str) -> DataFrame:
     """Stored column names of the ledger export and registry against the expected ones."""
     return validation.check_headers(t.master_record(spark, d), t.accounts(spark, d))
+
+
+# Categories ---------------------------------------------------------------------
+
+
+def _trained(spark: SparkSession, d: str):
+    from centwise.operators import categories
+
+    path = fresh_folder(spark, "categoriser")
+    result = categories.train_categoriser(t.txn_labels(spark, d), t.statement_lines(spark, d), path)
+    return result, path
+
+
+def train_categoriser(spark: SparkSession, d: str) -> DataFrame:
+    """Train and save the category model; report its held-out accuracy."""
+    result, _ = _trained(spark, d)
+    return spark.createDataFrame(
+        [(result.n_train, result.n_test, float(result.accuracy))],
+        "n_train bigint, n_test bigint, accuracy double",
+    )
+
+
+def _categorised(spark: SparkSession, d: str, book: DataFrame) -> DataFrame:
+    from pyspark.ml import PipelineModel
+
+    from centwise.operators import categories
+
+    _, path = _trained(spark, d)
+    return categories.categorise(PipelineModel.load(path), book)
+
+
+def categorise_transactions(spark: SparkSession, d: str) -> DataFrame:
+    """Category, confidence and status of every ledger row, written beside the ledger."""
+    book = _ledger(spark, d)
+    path = fresh_folder(spark, "categorised")
+    _categorised(spark, d, book).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def category_series(spark: SparkSession, d: str) -> DataFrame:
+    """Daily amounts per model category."""
+    from centwise.operators import categories
+
+    book = _ledger(spark, d)
+    return categories.category_series(book, _categorised(spark, d, book))
+
+
+def repeat_categories(spark: SparkSession, d: str) -> DataFrame:
+    """Manual categories reused for every ledger row repeating a labelled description."""
+    from centwise.operators import categories
+
+    return categories.repeat_categories(_ledger(spark, d), t.txn_labels(spark, d), t.statement_lines(spark, d))
