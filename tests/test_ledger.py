@@ -83,3 +83,10 @@ def test_ledger_numbers_stored_then_uploads_in_batch_order(spark):
 def test_abandoned_upload_adds_nothing(spark):
     lines, uploads = _upload(spark, 1, E, name=None)
     assert _new(spark, _master(spark, A), lines, uploads) == []
+
+
+def test_categories_model_reports_accuracy(spark, sf001):
+    from centwise.plans.queries import train_categoriser
+
+    row = train_categoriser(spark, sf001).first()
+    assert row.n_train > 0 and row.n_test > 0 and row.accuracy >= 0.90
