@@ -20,26 +20,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions import cents_status, date_status, parse_day_first, text_to_cents
+from centwise.functions import cents_status, date_status, is_missing, parse_day_first, text_to_cents
 from centwise.operators.ordering import number_within
 
 # Lines per bucket when numbering inside one file; see operators.ordering.
 LINE_BUCKET = 4096
 
 
+def _status(missing: str, value: str) -> Column:
+    return (
+        F.when(F.col(missing), F.lit("missing"))
+        .when(F.col(value).isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("malformed"))
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add typed values and per-field statuses to raw statement lines."""
-    return lines.withColumns(
+    """Add typed values and per-field statuses to raw statement lines.
+
+    Values are parsed once in one projection and the statuses derived from
+    them in the next, so no date or decimal parse runs twice per line.
+    """
+    values = lines.withColumns(
         {
             "txn_date": parse_day_first(F.col("date_text")),
-            "date_status": date_status(F.col("date_text")),
             "amount_cents": text_to_cents(F.col("amount_text")),
-            "amount_status": cents_status(F.col("amount_text")),
             "balance_cents": text_to_cents(F.col("balance_text")),
-            "balance_status": cents_status(F.col("balance_text")),
-            "description_missing": F.col("description").isNull() | (F.col("description") == ""),
+            "_date_missing": is_missing(F.col("date_text")),
+            "_amount_missing": is_missing(F.col("amount_text")),
+            "_balance_missing": is_missing(F.col("balance_text")),
         }
     )
+    return values.withColumns(
+        {
+            "date_status": _status("_date_missing", "txn_date"),
+            "amount_status": _status("_amount_missing", "amount_cents"),
+            "balance_status": _status("_balance_missing", "balance_cents"),
+            "description_missing": F.col("description").isNull() | (F.col("description") == ""),
+        }
+    ).drop("_date_missing", "_amount_missing", "_balance_missing")
 
 
 def incomplete() -> Column:
