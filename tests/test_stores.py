@@ -69,3 +69,15 @@ def test_ledger_csv_round_trip(spark, sf0001):
         line = back[r.entry_seq]
         assert line.date_text == r.txn_date.strftime("%d/%m/%Y")
         assert line.amount_text == str(r.amount_cents) and line.description == r.description
+
+
+def test_empty_registry_is_created_once(spark):
+    from centwise.sources.stores import RegistryStore
+
+    store = RegistryStore(spark, f"{work_dir(spark)}/registry-{uuid.uuid4().hex}")
+    assert store.latest() is None
+    store.ensure()
+    store.ensure()
+    latest = store.latest()
+    assert latest is not None and latest.count() == 0
+    assert latest.columns == ["account_name", "account_type", "last_updated", "owner_id"]
