@@ -161,3 +161,222 @@ LEDGER_REPEATS_SQL = f"""WITH {LEDGER_CTES}
 SELECT txn_date, amount_cents, description, balance_cents, account_name, account_type,
        COUNT(*) AS n_rows, MIN(entry_seq) AS first_entry_seq
 FROM ledger GROUP BY ALL HAVING COUNT(*) > 1"""
+
+_OWNERS = """
+owners AS (
+  SELECT n.account_name,
+         COALESCE((SELECT MIN(u.owner_id) FROM uploads u WHERE u.account_name = n.account_name),
+                  (SELECT MIN(a.owner_id) FROM accounts a WHERE a.account_name = n.account_name)) AS owner_id
+  FROM (SELECT DISTINCT account_name FROM ledger) n
+)"""
+
+_STATUS = """
+status AS (
+  SELECT u.upload_id, u.account_name, u.uploaded_at,
+         CASE WHEN u.account_name IS NULL THEN 'abandoned'
+              WHEN u.upload_id IN (SELECT upload_id FROM rejected) THEN 'rejected'
+              ELSE 'ingested' END AS status
+  FROM uploads u
+)"""
+
+UPLOAD_REPORT_SQL = f"""WITH {LEDGER_CTES}, {_STATUS}
+SELECT s.upload_id, s.status,
+       (SELECT COUNT(*) FROM parsed p WHERE p.upload_id = s.upload_id) AS n_lines,
+       (SELECT COUNT(*) FROM parsed p WHERE p.upload_id = s.upload_id
+          AND (p.date_status = 'missing' OR p.amount_status = 'missing' OR p.balance_status = 'missing')) AS n_dropped,
+       CASE WHEN s.status = 'ingested' THEN (SELECT COUNT(*) FROM clean c WHERE c.upload_id = s.upload_id) ELSE 0 END AS n_clean,
+       CASE WHEN s.status = 'ingested' THEN (SELECT COUNT(*) FROM ledger l WHERE l.upload_id = s.upload_id) ELSE 0 END AS n_added
+FROM status s"""
+
+DUPLICATE_UPLOADS_SQL = """WITH files AS (
+  SELECT u.upload_id, u.uploaded_at, (SELECT COUNT(*) FROM statement_lines l WHERE l.upload_id = u.upload_id) AS n_lines
+  FROM uploads u
+),
+copies AS (
+  SELECT a.upload_id, b.upload_id AS original_upload_id, a.n_lines,
+         row_number() OVER (PARTITION BY a.upload_id ORDER BY b.uploaded_at, b.upload_id) AS k
+  FROM files a JOIN files b
+    ON a.n_lines = b.n_lines
+   AND (b.uploaded_at < a.uploaded_at OR (b.uploaded_at = a.uploaded_at AND b.upload_id < a.upload_id))
+  WHERE NOT EXISTS (
+    SELECT 1 FROM statement_lines x
+    WHERE x.upload_id = a.upload_id AND NOT EXISTS (
+      SELECT 1 FROM statement_lines y
+      WHERE y.upload_id = b.upload_id AND y.line_no = x.line_no
+        AND y.date_text IS NOT DISTINCT FROM x.date_text AND y.amount_text IS NOT DISTINCT FROM x.amount_text
+        AND y.description IS NOT DISTINCT FROM x.description AND y.balance_text IS NOT DISTINCT FROM x.balance_text))
+)
+SELECT upload_id, original_upload_id, n_lines FROM copies WHERE k = 1"""
+
+LATE_UPLOADS_SQL = f"""WITH {LEDGER_CTES}, {_STATUS},
+periods AS (
+  SELECT s.upload_id, s.account_name, s.uploaded_at, MAX(c.txn_date) AS last_date
+  FROM status s JOIN clean c ON c.upload_id = s.upload_id
+  WHERE s.status = 'ingested' GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT p.upload_id, p.account_name, p.last_date,
+         (SELECT MAX(q.last_date) FROM periods q
+           WHERE q.account_name = p.account_name
+             AND (q.uploaded_at < p.uploaded_at OR (q.uploaded_at = p.uploaded_at AND q.upload_id < p.upload_id))) AS prior_last_date
+  FROM periods p
+) WHERE last_date < prior_last_date"""
+
+STATEMENT_GAPS_SQL = f"""WITH {LEDGER_CTES}, {_STATUS},
+ranges AS (
+  SELECT s.account_name, MIN(c.txn_date) AS lo, MAX(c.txn_date) AS hi
+  FROM status s JOIN clean c ON c.upload_id = s.upload_id WHERE s.status = 'ingested' GROUP BY s.upload_id, s.account_name
+  UNION ALL
+  SELECT account_name, MIN(txn_date), MAX(txn_date) FROM stored GROUP BY account_name
+),
+covered AS (
+  SELECT DISTINCT account_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM ranges
+),
+bounds AS (SELECT account_name, MIN(d) AS lo, MAX(d) AS hi FROM covered GROUP BY account_name),
+every_day AS (
+  SELECT account_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds
+),
+uncovered AS (
+  SELECT e.account_name, e.d FROM every_day e
+  WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.account_name = e.account_name AND c.d = e.d)
+),
+runs AS (
+  SELECT account_name, d, d - CAST(row_number() OVER (PARTITION BY account_name ORDER BY d) AS INTEGER) AS grp FROM uncovered
+)
+SELECT account_name, MIN(d) AS gap_start, MAX(d) AS gap_end, COUNT(*) AS n_days FROM runs GROUP BY account_name, grp"""
+
+BALANCE_BREAKS_SQL = f"""WITH {LEDGER_CTES},
+ordered AS (
+  SELECT *, LAG(balance_cents) OVER (PARTITION BY account_name ORDER BY txn_date, entry_seq) AS prev_balance
+  FROM ledger
+)
+SELECT entry_seq, account_name, txn_date, prev_balance + amount_cents AS expected_cents, balance_cents,
+       balance_cents - (prev_balance + amount_cents) AS gap_cents
+FROM ordered WHERE prev_balance IS NOT NULL AND balance_cents <> prev_balance + amount_cents"""
+
+INTERNAL_TRANSFERS_SQL = f"""WITH {LEDGER_CTES}, {_OWNERS},
+moves AS (
+  SELECT o.owner_id, l.txn_date, ABS(l.amount_cents) AS amount_cents, l.amount_cents < 0 AS debit,
+         l.entry_seq, l.account_name,
+         row_number() OVER (PARTITION BY o.owner_id, l.txn_date, ABS(l.amount_cents), l.amount_cents < 0
+                            ORDER BY l.entry_seq) AS k
+  FROM ledger l JOIN owners o ON o.account_name = l.account_name
+  WHERE o.owner_id IS NOT NULL AND l.amount_cents <> 0
+)
+SELECT d.owner_id, d.txn_date, d.amount_cents, d.entry_seq AS debit_entry, c.entry_seq AS credit_entry,
+       d.account_name AS from_account, c.account_name AS to_account
+FROM moves d JOIN moves c
+  ON d.owner_id = c.owner_id AND d.txn_date = c.txn_date AND d.amount_cents = c.amount_cents AND d.k = c.k
+WHERE d.debit AND NOT c.debit AND d.account_name <> c.account_name"""
+
+NET_WORTH_BY_OWNER_SQL = f"""WITH {LEDGER_CTES}, {_OWNERS},
+closing AS (
+  SELECT account_name, txn_date, arg_max(balance_cents, entry_seq) AS balance_cents FROM ledger GROUP BY ALL
+),
+owner_days AS (
+  SELECT DISTINCT o.owner_id, l.txn_date FROM ledger l JOIN owners o ON o.account_name = l.account_name
+),
+grid AS (
+  SELECT od.owner_id, od.txn_date, o.account_name
+  FROM owner_days od JOIN owners o ON o.owner_id IS NOT DISTINCT FROM od.owner_id
+)
+SELECT g.owner_id, g.txn_date, CAST(SUM(c.balance_cents) AS BIGINT) AS net_worth_cents
+FROM grid g ASOF LEFT JOIN closing c ON g.account_name = c.account_name AND g.txn_date >= c.txn_date
+GROUP BY g.owner_id, g.txn_date"""
+
+ROLLING_EXPENSES_30D_SQL = f"""WITH {LEDGER_CTES},
+days AS (SELECT DISTINCT account_name, txn_date FROM ledger)
+SELECT d.account_name, d.txn_date,
+       CAST(COALESCE((SELECT SUM(l.amount_cents) FROM ledger l WHERE l.account_name = d.account_name
+          AND l.amount_cents < 0 AND l.txn_date BETWEEN d.txn_date - INTERVAL 29 DAY AND d.txn_date), 0) AS BIGINT)
+          AS expenses_30d_cents,
+       (SELECT COUNT(*) FROM ledger l WHERE l.account_name = d.account_name
+          AND l.amount_cents < 0 AND l.txn_date BETWEEN d.txn_date - INTERVAL 29 DAY AND d.txn_date) AS n_expenses
+FROM days d"""
+
+TOP_EXPENSES_SQL = f"""WITH {LEDGER_CTES},
+ranked AS (
+  SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month,
+         CAST(row_number() OVER (PARTITION BY date_trunc('month', txn_date) ORDER BY amount_cents, entry_seq) AS INTEGER) AS rank,
+         entry_seq, txn_date, account_name, amount_cents, description
+  FROM ledger WHERE amount_cents < 0
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+CALENDAR_NET_WORTH_SQL = f"""WITH {LEDGER_CTES},
+closing AS (
+  SELECT account_name, txn_date, arg_max(balance_cents, entry_seq) AS balance_cents FROM ledger GROUP BY ALL
+),
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT MIN(txn_date) FROM ledger), (SELECT MAX(txn_date) FROM ledger), INTERVAL 1 DAY)) AS DATE) AS txn_date
+),
+names AS (SELECT DISTINCT account_name FROM ledger),
+carried AS (
+  SELECT g.txn_date, c.balance_cents
+  FROM (SELECT d.txn_date, n.account_name FROM days d CROSS JOIN names n) g
+  ASOF JOIN closing c ON g.account_name = c.account_name AND g.txn_date >= c.txn_date
+)
+SELECT d.txn_date, CAST(COALESCE(SUM(c.balance_cents), 0) AS BIGINT) AS net_worth_cents,
+       CAST(COALESCE(SUM(c.balance_cents), 0) AS DECIMAL(20,2)) / 100 AS net_worth
+FROM days d LEFT JOIN carried c ON c.txn_date = d.txn_date GROUP BY d.txn_date"""
+
+CALENDAR_BALANCES_SQL = f"""WITH {LEDGER_CTES},
+closing AS (
+  SELECT account_name, txn_date, arg_max(balance_cents, entry_seq) AS balance_cents FROM ledger GROUP BY ALL
+),
+spans AS (
+  SELECT account_name, CAST(unnest(generate_series(MIN(txn_date), (SELECT MAX(txn_date) FROM ledger), INTERVAL 1 DAY)) AS DATE) AS txn_date
+  FROM ledger GROUP BY account_name
+)
+SELECT s.account_name, s.txn_date, c.balance_cents,
+       EXISTS (SELECT 1 FROM closing o WHERE o.account_name = s.account_name AND o.txn_date = s.txn_date) AS observed
+FROM spans s ASOF JOIN closing c ON s.account_name = c.account_name AND s.txn_date >= c.txn_date"""
+
+ACCOUNT_REGISTER_SQL = f"""WITH {LEDGER_CTES},
+counted AS (
+  SELECT * FROM uploads WHERE account_name IS NOT NULL AND upload_id NOT IN (SELECT upload_id FROM rejected)
+),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY account_name ORDER BY uploaded_at, upload_id) AS k FROM counted
+)
+SELECT account_name, account_type, last_updated, owner_id, false AS added FROM accounts
+UNION ALL
+SELECT account_name, account_type, uploaded_at, owner_id, true FROM firsts
+WHERE k = 1 AND account_name NOT IN (SELECT account_name FROM accounts)"""
+
+ACCOUNT_TOUCH_SQL = f"""WITH {LEDGER_CTES}
+SELECT a.account_name, a.account_type,
+       COALESCE((SELECT MAX(u.uploaded_at) FROM uploads u
+                 WHERE u.account_name = a.account_name AND u.account_type = a.account_type
+                   AND u.upload_id NOT IN (SELECT upload_id FROM rejected)), a.last_updated) AS last_updated,
+       a.owner_id
+FROM accounts a"""
+
+STATEMENT_SUMMARY_SQL = f"""WITH {LEDGER_CTES}
+SELECT upload_id, MIN(txn_date) AS first_date, MAX(txn_date) AS last_date, COUNT(*) AS n_rows,
+       arg_min(balance_cents - amount_cents, seq) AS opening_cents, arg_max(balance_cents, seq) AS closing_cents,
+       CAST(SUM(amount_cents) AS BIGINT) AS net_cents,
+       arg_min(balance_cents - amount_cents, seq) + SUM(amount_cents) = arg_max(balance_cents, seq) AS reconciles
+FROM clean GROUP BY upload_id"""
+
+ACCOUNT_OVERVIEW_SQL = f"""WITH {LEDGER_CTES}
+SELECT account_name, MIN(txn_date) AS first_date, MAX(txn_date) AS last_date, COUNT(*) AS n_rows,
+       COUNT(DISTINCT account_type) AS n_types,
+       arg_max(balance_cents, (txn_date, entry_seq)) AS latest_balance_cents,
+       COUNT(DISTINCT upload_id) AS n_uploads
+FROM ledger GROUP BY account_name"""
+
+QUARANTINE_ROWS_SQL = f"""WITH {LEDGER_CTES}
+SELECT * FROM (
+  SELECT upload_id, line_no,
+         list_filter([
+           CASE WHEN date_status = 'missing' THEN 'date_missing' END,
+           CASE WHEN amount_status = 'missing' THEN 'amount_missing' END,
+           CASE WHEN balance_status = 'missing' THEN 'balance_missing' END,
+           CASE WHEN date_status = 'malformed' THEN 'date_malformed' END,
+           CASE WHEN amount_status = 'malformed' THEN 'amount_malformed' END,
+           CASE WHEN balance_status = 'malformed' THEN 'balance_malformed' END,
+           CASE WHEN description IS NULL OR description = '' THEN 'description_missing' END], lambda x: x IS NOT NULL) AS reasons,
+         upload_id IN (SELECT upload_id FROM rejected) AS file_rejected
+  FROM parsed
+) WHERE len(reasons) > 0"""
