@@ -380,3 +380,183 @@ SELECT * FROM (
          upload_id IN (SELECT upload_id FROM rejected) AS file_rejected
   FROM parsed
 ) WHERE len(reasons) > 0"""
+
+PARSE_DATES_SQL = f"""WITH {LEDGER_CTES} SELECT upload_id, line_no, txn_date, date_status FROM parsed"""
+
+TO_CENTS_SQL = f"""WITH {LEDGER_CTES}
+SELECT upload_id, line_no, amount_cents, amount_status, balance_cents, balance_status FROM parsed"""
+
+DROP_INCOMPLETE_SQL = f"""WITH {LEDGER_CTES}
+SELECT upload_id, line_no, date_text, amount_text, description, balance_text FROM kept"""
+
+TRANSACTION_ORDER_SQL = f"""WITH {LEDGER_CTES}
+SELECT upload_id, line_no, row_number() OVER (PARTITION BY upload_id ORDER BY line_no) AS txn_order FROM kept"""
+
+CHRONOLOGICAL_ORDER_SQL = f"""WITH {LEDGER_CTES} SELECT upload_id, line_no, txn_date, seq FROM clean"""
+
+TAG_ACCOUNT_SQL = f"""WITH {LEDGER_CTES}
+SELECT upload_id, line_no, txn_date, amount_cents, description, balance_cents, account_name, account_type FROM tagged"""
+
+STATEMENT_SCAN_SQL = """SELECT l.upload_id, l.line_no, u.file_name, u.uploaded_at, l.date_text, l.amount_text, l.description, l.balance_text
+FROM statement_lines l LEFT JOIN uploads u ON u.upload_id = l.upload_id"""
+
+LEDGER_SCAN_SQL = f"""WITH {LEDGER_CTES}
+SELECT row_number() OVER (ORDER BY file_row) AS entry_seq, txn_date, amount_cents, description, balance_cents,
+       account_name, account_type
+FROM stored"""
+
+ACCOUNT_LOOKUP_SQL = """SELECT u.upload_id, u.account_name, u.account_type,
+       (SELECT COUNT(*) FROM accounts a WHERE a.account_name = u.account_name) AS n_matches,
+       (SELECT COUNT(*) FROM accounts a WHERE a.account_name = u.account_name) > 0 AS known,
+       EXISTS (SELECT 1 FROM accounts a WHERE a.account_name = u.account_name AND a.account_type = u.account_type) AS type_matches
+FROM uploads u WHERE u.account_name IS NOT NULL"""
+
+EXPENSE_ROWS_SQL = f"WITH {LEDGER_CTES} SELECT * FROM ledger WHERE amount_cents < 0"
+
+INCOME_ROWS_SQL = f"WITH {LEDGER_CTES} SELECT * FROM ledger WHERE amount_cents > 0"
+
+TO_UNITS_SQL = f"""WITH {LEDGER_CTES}
+SELECT entry_seq, CAST(amount_cents AS DECIMAL(20,2)) / 100 AS amount, CAST(balance_cents AS DECIMAL(20,2)) / 100 AS balance
+FROM ledger"""
+
+SUM_ACROSS_ACCOUNTS_SQL = f"""WITH {LEDGER_CTES}
+SELECT txn_date, CAST(SUM(amount_cents) AS BIGINT) AS total_cents, COUNT(DISTINCT account_name) AS n_accounts
+FROM ledger GROUP BY txn_date"""
+
+BALANCE_FORWARD_FILL_SQL = f"""WITH {LEDGER_CTES},
+closing AS (
+  SELECT account_name, txn_date, arg_max(balance_cents, entry_seq) AS balance_cents FROM ledger GROUP BY ALL
+),
+days AS (SELECT DISTINCT txn_date FROM ledger),
+firsts AS (SELECT account_name, MIN(txn_date) AS first_date FROM ledger GROUP BY account_name),
+grid AS (SELECT d.txn_date, f.account_name FROM days d JOIN firsts f ON d.txn_date >= f.first_date)
+SELECT g.txn_date, g.account_name, c.balance_cents,
+       EXISTS (SELECT 1 FROM closing o WHERE o.account_name = g.account_name AND o.txn_date = g.txn_date) AS observed
+FROM grid g ASOF JOIN closing c ON g.account_name = c.account_name AND g.txn_date >= c.txn_date"""
+
+MONTH_END_NET_WORTH_SQL = f"""WITH nw AS ({NET_WORTH_SQL}),
+months AS (
+  SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, MAX(txn_date) AS last_date FROM nw GROUP BY 1
+),
+valued AS (SELECT m.month, m.last_date, n.net_worth_cents FROM months m JOIN nw n ON n.txn_date = m.last_date)
+SELECT month, last_date, net_worth_cents,
+       net_worth_cents - LAG(net_worth_cents) OVER (ORDER BY month) AS change_cents
+FROM valued"""
+
+OWNER_DAILY_FLOW_SQL = f"""WITH {LEDGER_CTES}, {_OWNERS}
+SELECT o.owner_id, l.txn_date,
+       CAST(COALESCE(SUM(l.amount_cents) FILTER (WHERE l.amount_cents > 0), 0) AS BIGINT) AS income_cents,
+       CAST(COALESCE(SUM(l.amount_cents) FILTER (WHERE l.amount_cents < 0), 0) AS BIGINT) AS expenses_cents
+FROM ledger l JOIN owners o ON o.account_name = l.account_name
+GROUP BY o.owner_id, l.txn_date HAVING COUNT(*) FILTER (WHERE l.amount_cents <> 0) > 0"""
+
+EXPENSES_EXCLUDING_TRANSFERS_SQL = f"""WITH t AS ({INTERNAL_TRANSFERS_SQL}), {LEDGER_CTES}
+SELECT txn_date, CAST(SUM(amount_cents) AS BIGINT) AS expenses_cents,
+       CAST(SUM(amount_cents) AS DECIMAL(20,2)) / 100 AS expenses
+FROM ledger
+WHERE amount_cents < 0
+  AND entry_seq NOT IN (SELECT debit_entry FROM t) AND entry_seq NOT IN (SELECT credit_entry FROM t)
+GROUP BY txn_date"""
+
+INCOME_EXCLUDING_TRANSFERS_SQL = f"""WITH t AS ({INTERNAL_TRANSFERS_SQL}), {LEDGER_CTES}
+SELECT txn_date, CAST(SUM(amount_cents) AS BIGINT) AS income_cents,
+       CAST(SUM(amount_cents) AS DECIMAL(20,2)) / 100 AS income
+FROM ledger
+WHERE amount_cents > 0
+  AND entry_seq NOT IN (SELECT debit_entry FROM t) AND entry_seq NOT IN (SELECT credit_entry FROM t)
+GROUP BY txn_date"""
+
+SERIES_LABELS_SQL = f"""WITH nw AS ({NET_WORTH_SQL})
+SELECT txn_date,
+       CASE WHEN month(txn_date) = 1 THEN strftime(txn_date, '%b') || ' ' || chr(10) || ' ' || strftime(txn_date, '%Y')
+            ELSE strftime(txn_date, '%b') END AS month_label,
+       strftime(txn_date, '%d') AS day_label,
+       '$' || CASE WHEN net_worth_cents < 0 THEN '-' ELSE '' END || CAST(abs(net_worth_cents) // 100 AS VARCHAR)
+           || '.' || lpad(CAST(abs(net_worth_cents) % 100 AS VARCHAR), 2, '0') AS amount_label
+FROM nw"""
+
+REPEAT_CATEGORIES_SQL = f"""WITH {LEDGER_CTES},
+current AS (
+  SELECT upload_id, line_no, arg_max(category, (labelled_at, label_id)) AS category
+  FROM txn_labels GROUP BY upload_id, line_no
+),
+votes AS (
+  SELECT lower(trim(regexp_replace(s.description, '\\s+', ' ', 'g'))) AS d, c.category, COUNT(*) AS n_votes
+  FROM current c JOIN statement_lines s ON s.upload_id = c.upload_id AND s.line_no = c.line_no
+  WHERE s.description IS NOT NULL GROUP BY ALL
+),
+winner AS (
+  SELECT d, category, n_votes FROM (
+    SELECT *, row_number() OVER (PARTITION BY d ORDER BY n_votes DESC, category) AS k FROM votes) WHERE k = 1
+)
+SELECT l.entry_seq, w.category, w.n_votes
+FROM ledger l JOIN winner w ON w.d = lower(trim(regexp_replace(l.description, '\\s+', ' ', 'g')))"""
+
+VALIDATE_LEDGER_SQL = f"""WITH rules AS (
+  SELECT 'not_null' AS rule, 'date_text' AS "column", COUNT(*) FILTER (WHERE date_text IS NULL) AS n_rows FROM master_record
+  UNION ALL SELECT 'not_null', 'amount_cents', COUNT(*) FILTER (WHERE amount_cents IS NULL) FROM master_record
+  UNION ALL SELECT 'not_null', 'description', COUNT(*) FILTER (WHERE description IS NULL) FROM master_record
+  UNION ALL SELECT 'not_null', 'balance_cents', COUNT(*) FILTER (WHERE balance_cents IS NULL) FROM master_record
+  UNION ALL SELECT 'not_null', 'account_name', COUNT(*) FILTER (WHERE account_name IS NULL) FROM master_record
+  UNION ALL SELECT 'not_null', 'account_type', COUNT(*) FILTER (WHERE account_type IS NULL) FROM master_record
+  UNION ALL SELECT 'date_type', 'date_text',
+               COUNT(*) FILTER (WHERE date_text IS NOT NULL AND ({_date('date_text')}) IS NULL) FROM master_record
+  UNION ALL SELECT 'description_length', 'description', COUNT(*) FILTER (WHERE description = '') FROM master_record
+)
+SELECT * FROM rules WHERE n_rows > 0"""
+
+VALIDATE_ACCOUNTS_SQL = """WITH rules AS (
+  SELECT 'not_null' AS rule, 'account_name' AS "column", COUNT(*) FILTER (WHERE account_name IS NULL) AS n_rows FROM accounts
+  UNION ALL SELECT 'not_null', 'account_type', COUNT(*) FILTER (WHERE account_type IS NULL) FROM accounts
+  UNION ALL SELECT 'not_null', 'last_updated', COUNT(*) FILTER (WHERE last_updated IS NULL) FROM accounts
+)
+SELECT * FROM rules WHERE n_rows > 0"""
+
+ACCOUNTS_SCAN_SQL = "SELECT account_name, account_type, last_updated, owner_id FROM accounts"
+
+REGISTRY_AFTER_INGEST_SQL = f"""WITH registered AS ({ACCOUNT_REGISTER_SQL}), {LEDGER_CTES}
+SELECT r.account_name, r.account_type,
+       COALESCE((SELECT MAX(u.uploaded_at) FROM uploads u
+                 WHERE u.account_name = r.account_name AND u.account_type = r.account_type
+                   AND u.upload_id NOT IN (SELECT upload_id FROM rejected)), r.last_updated) AS last_updated,
+       r.owner_id
+FROM registered r"""
+
+LEDGER_UNION_SQL = f"""WITH {LEDGER_CTES}
+SELECT txn_date, amount_cents, description, balance_cents, account_name, account_type, 'stored' AS source FROM stored
+UNION ALL
+SELECT txn_date, amount_cents, description, balance_cents, account_name, account_type, 'new' FROM added"""
+
+LEDGER_EXPORT_SQL = f"""WITH {LEDGER_CTES}
+SELECT entry_seq AS row_no, strftime(txn_date, '%d/%m/%Y') AS date_text, CAST(amount_cents AS VARCHAR) AS amount_text,
+       description, CAST(balance_cents AS VARCHAR) AS balance_text, account_name, account_type
+FROM ledger"""
+
+BALANCE_FORECAST_SQL = f"""WITH {LEDGER_CTES},
+closing AS (
+  SELECT account_name, txn_date, arg_max(balance_cents, entry_seq) AS balance_cents FROM ledger GROUP BY ALL
+),
+fit AS (
+  SELECT account_name, COUNT(*) AS n_points,
+         regr_slope(balance_cents, date_diff('day', DATE '2021-01-01', txn_date)) AS slope,
+         regr_intercept(balance_cents, date_diff('day', DATE '2021-01-01', txn_date)) AS intercept
+  FROM closing GROUP BY account_name
+)
+SELECT account_name, n_points,
+       CASE WHEN n_points >= 2 THEN slope END AS slope,
+       CASE WHEN n_points >= 2 THEN intercept END AS intercept,
+       CASE WHEN n_points >= 2 THEN intercept + slope * date_diff('day', DATE '2021-01-01', DATE '2026-06-30') END AS forecast_cents
+FROM fit"""
+
+NET_WORTH_FORECAST_SQL = f"""WITH nw AS ({NET_WORTH_SQL}),
+fit AS (
+  SELECT COUNT(*) AS n_points,
+         regr_slope(net_worth_cents, date_diff('day', DATE '2021-01-01', txn_date)) AS slope,
+         regr_intercept(net_worth_cents, date_diff('day', DATE '2021-01-01', txn_date)) AS intercept
+  FROM nw
+)
+SELECT n_points,
+       CASE WHEN n_points >= 2 THEN slope END AS slope,
+       CASE WHEN n_points >= 2 THEN intercept END AS intercept,
+       CASE WHEN n_points >= 2 THEN intercept + slope * date_diff('day', DATE '2021-01-01', DATE '2026-06-30') END AS forecast_cents
+FROM fit"""
