@@ -10,12 +10,15 @@ a fresh folder of the session's shared work folder.
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centwise.functions import amount_label, day_label, month_label, to_units
 from centwise.operators import accounts as acc
-from centwise.operators import audits, balances, cleaning, flows, forecast, ledger, transfers, validation
+from centwise.operators import audits, balances, categories, cleaning, flows, forecast, ledger, transfers, validation
 from centwise.plans.ingest import IngestPaths, import_ledger
 from centwise.plans.ingest import ingest_statements as run_ingest
 from centwise.schemas import LEDGER_COLUMNS, TXN_KEY
@@ -25,16 +28,52 @@ from centwise.sources import tables as t
 from centwise.sources.statements import statement_scan as scan_statements
 
 
-def _ledger(spark: SparkSession, d: str) -> DataFrame:
-    return ledger.build_ledger(t.master_record(spark, d), t.uploads(spark, d), t.statement_lines(spark, d))
+class Inputs:
+    """The input tables of one folder, each read once per query.
+
+    A query that needs statement lines in several branches reads (and, for
+    a single-split table, spreads) them once and shares the DataFrame.
+    """
+
+    def __init__(self, spark: SparkSession, d: str):
+        self.spark = spark
+        self.folder = d
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return t.statement_lines(self.spark, self.folder)
+
+    @cached_property
+    def uploads(self) -> DataFrame:
+        return t.uploads(self.spark, self.folder)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return t.accounts(self.spark, self.folder)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return t.master_record(self.spark, self.folder)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        return t.txn_labels(self.spark, self.folder)
 
-def _rejected(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.rejected_uploads(cleaning.parse_lines(t.statement_lines(spark, d)))
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return ledger.build_ledger(self.master, self.uploads, self.lines)
 
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return cleaning.rejected_uploads(cleaning.parse_lines(self.lines))
 
-def _owners(spark: SparkSession, d: str) -> DataFrame:
-    return acc.account_owners(t.uploads(spark, d), t.accounts(spark, d))
+    @cached_property
+    def owners(self) -> DataFrame:
+        return acc.account_owners(self.uploads, self.accounts)
+
+
+def _ledger(spark: SparkSession, d: str) -> DataFrame:
+    return Inputs(spark, d).ledger
 
 
 # Statement lines -------------------------------------------------------------
@@ -42,56 +81,66 @@ def _owners(spark: SparkSession, d: str) -> DataFrame:
 
 def statement_scan(spark: SparkSession, d: str) -> DataFrame:
     """Every stored statement line as text, with its file name and upload time."""
-    return scan_statements(t.statement_lines(spark, d), t.uploads(spark, d))
+    i = Inputs(spark, d)
+    return scan_statements(i.lines, i.uploads)
 
 
 def parse_dates(spark: SparkSession, d: str) -> DataFrame:
     """Day-first dates of every line, telling missing from malformed."""
-    return cleaning.parse_dates(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return cleaning.parse_dates(i.lines)
 
 
 def to_cents(spark: SparkSession, d: str) -> DataFrame:
     """Amount and balance of every line in exact cents, with statuses."""
-    return cleaning.to_cents(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return cleaning.to_cents(i.lines)
 
 
 def drop_incomplete(spark: SparkSession, d: str) -> DataFrame:
     """Lines that have a date, an amount and a balance."""
-    return cleaning.drop_incomplete(t.statement_lines(spark, d)).select(
+    i = Inputs(spark, d)
+    return cleaning.drop_incomplete(i.lines).select(
         "upload_id", "line_no", "date_text", "amount_text", "description", "balance_text"
     )
 
 
 def transaction_order(spark: SparkSession, d: str) -> DataFrame:
     """Each file's kept lines numbered in export order."""
-    return cleaning.transaction_order(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return cleaning.transaction_order(i.lines)
 
 
 def chronological_order(spark: SparkSession, d: str) -> DataFrame:
     """Each accepted file's rows numbered oldest first."""
-    return cleaning.chronological_order(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return cleaning.chronological_order(i.lines)
 
 
 def clean_statement(spark: SparkSession, d: str) -> DataFrame:
     """Typed rows in cents of every accepted statement file."""
-    return cleaning.clean_statement(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return cleaning.clean_statement(i.lines)
 
 
 def validate_statement(spark: SparkSession, d: str) -> DataFrame:
     """Per file and rule, how many usable lines break statement validation."""
-    return validation.validate_statement(t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return validation.validate_statement(i.lines)
 
 
 def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
     """Unusable lines with their reasons, written to their own table and read back."""
+    i = Inputs(spark, d)
     path = fresh_folder(spark, "quarantine")
-    stores.write_run_partition(validation.quarantine_rows(t.statement_lines(spark, d)), path, "all")
+    stores.write_run_partition(validation.quarantine_rows(i.lines), path, "all")
     return spark.read.parquet(path).select("upload_id", "line_no", "reasons", "file_rejected")
 
 
 def statement_summary(spark: SparkSession, d: str) -> DataFrame:
     """Period, opening and closing balance and reconciliation per accepted file."""
-    return audits.statement_summary(cleaning.clean_statement(t.statement_lines(spark, d)))
+    i = Inputs(spark, d)
+    return audits.statement_summary(cleaning.clean_statement(i.lines))
 
 
 # Uploads and registry ----------------------------------------------------------
@@ -99,19 +148,22 @@ def statement_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def tag_account(spark: SparkSession, d: str) -> DataFrame:
     """Clean rows with their upload's account name and type."""
-    return ledger.tag_account(t.statement_lines(spark, d), t.uploads(spark, d)).select(
+    i = Inputs(spark, d)
+    return ledger.tag_account(i.lines, i.uploads).select(
         "upload_id", "line_no", *TXN_KEY
     )
 
 
 def accounts_scan(spark: SparkSession, d: str) -> DataFrame:
     """The account registry with its declared types."""
-    return t.accounts(spark, d).select("account_name", "account_type", "last_updated", "owner_id")
+    i = Inputs(spark, d)
+    return i.accounts.select("account_name", "account_type", "last_updated", "owner_id")
 
 
 def account_lookup(spark: SparkSession, d: str) -> DataFrame:
     """Each upload's chosen account resolved against the registry."""
-    return acc.account_lookup(t.uploads(spark, d), t.accounts(spark, d))
+    i = Inputs(spark, d)
+    return acc.account_lookup(i.uploads, i.accounts)
 
 
 def _snapshot(spark: SparkSession, registry: DataFrame, purpose: str) -> DataFrame:
@@ -122,7 +174,8 @@ def _snapshot(spark: SparkSession, registry: DataFrame, purpose: str) -> DataFra
 
 def account_register(spark: SparkSession, d: str) -> DataFrame:
     """Registry plus the accounts first named by accepted uploads, as a new snapshot."""
-    registered = acc.account_register(t.accounts(spark, d), t.uploads(spark, d), _rejected(spark, d))
+    i = Inputs(spark, d)
+    registered = acc.account_register(i.accounts, i.uploads, i.rejected)
     path = fresh_folder(spark, "registry")
     stores.write_run_partition(registered, path, "1", column="snapshot")
     return spark.read.parquet(path).drop("snapshot")
@@ -130,7 +183,8 @@ def account_register(spark: SparkSession, d: str) -> DataFrame:
 
 def account_touch(spark: SparkSession, d: str) -> DataFrame:
     """Registry restamped with each account's latest accepted upload, as a new snapshot."""
-    touched = acc.account_touch(t.accounts(spark, d), t.uploads(spark, d), _rejected(spark, d))
+    i = Inputs(spark, d)
+    touched = acc.account_touch(i.accounts, i.uploads, i.rejected)
     return _snapshot(spark, touched, "registry").latest()
 
 
@@ -143,25 +197,29 @@ def registry_after_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 def upload_report(spark: SparkSession, d: str) -> DataFrame:
     """Per upload: status and how many lines were read, dropped, cleaned and added."""
-    return audits.upload_report(t.uploads(spark, d), t.statement_lines(spark, d), _ledger(spark, d))
+    i = Inputs(spark, d)
+    return audits.upload_report(i.uploads, i.lines, i.ledger)
 
 
 def duplicate_uploads(spark: SparkSession, d: str) -> DataFrame:
     """Uploads whose file exactly copies an earlier upload's file."""
-    return audits.duplicate_uploads(t.uploads(spark, d), t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return audits.duplicate_uploads(i.uploads, i.lines)
 
 
 def late_uploads(spark: SparkSession, d: str) -> DataFrame:
     """Ingested uploads whose period ends before an earlier one of the same account."""
-    lines = t.statement_lines(spark, d)
-    uploads = t.uploads(spark, d)
+    i = Inputs(spark, d)
+    lines = i.lines
+    uploads = i.uploads
     return audits.late_uploads(uploads, cleaning.clean_statement(lines), audits.upload_status(uploads, lines))
 
 
 def statement_gaps(spark: SparkSession, d: str) -> DataFrame:
     """Date ranges inside each account's history that no statement covers."""
-    lines = t.statement_lines(spark, d)
-    uploads = t.uploads(spark, d)
+    i = Inputs(spark, d)
+    lines = i.lines
+    uploads = i.uploads
     status = audits.upload_status(uploads, lines).filter(F.col("status") == "ingested")
     per_upload = (
         cleaning.clean_statement(lines)
@@ -171,7 +229,7 @@ def statement_gaps(spark: SparkSession, d: str) -> DataFrame:
         .select("account_name", "start", "end")
     )
     stored = (
-        ledger.stored_rows(t.master_record(spark, d))
+        ledger.stored_rows(i.master)
         .groupBy("account_name")
         .agg(F.min("txn_date").alias("start"), F.max("txn_date").alias("end"))
         .filter(F.col("start").isNotNull())
@@ -184,7 +242,8 @@ def statement_gaps(spark: SparkSession, d: str) -> DataFrame:
 
 def ledger_scan(spark: SparkSession, d: str) -> DataFrame:
     """The stored ledger with declared types, numbered by file_row."""
-    return ledger.ledger_import(t.master_record(spark, d))
+    i = Inputs(spark, d)
+    return ledger.ledger_import(i.master)
 
 
 def _ingest_paths(spark: SparkSession) -> IngestPaths:
@@ -193,31 +252,35 @@ def _ingest_paths(spark: SparkSession) -> IngestPaths:
 
 
 def _run_ingest(spark: SparkSession, d: str, paths: IngestPaths) -> DataFrame:
+    i = Inputs(spark, d)
     return run_ingest(
         spark,
-        t.master_record(spark, d),
-        t.uploads(spark, d),
-        t.statement_lines(spark, d),
-        t.accounts(spark, d),
+        i.master,
+        i.uploads,
+        i.lines,
+        i.accounts,
         paths,
     )
 
 
 def ledger_import(spark: SparkSession, d: str) -> DataFrame:
     """Import the earlier tool's export as the typed starting ledger table."""
+    i = Inputs(spark, d)
     store = stores.LedgerStore(spark, _ingest_paths(spark).ledger)
-    import_ledger(spark, t.master_record(spark, d), store)
+    import_ledger(spark, i.master, store)
     return store.read().select("entry_seq", *TXN_KEY)
 
 
 def new_transactions(spark: SparkSession, d: str) -> DataFrame:
     """Uploaded rows the ledger has not seen: exactly what ingesting appends."""
-    return ledger.new_transactions(t.master_record(spark, d), t.uploads(spark, d), t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return ledger.new_transactions(i.master, i.uploads, i.lines)
 
 
 def ledger_union(spark: SparkSession, d: str) -> DataFrame:
     """Bag union of stored rows and newly accepted rows."""
-    stored = ledger.ledger_import(t.master_record(spark, d))
+    i = Inputs(spark, d)
+    stored = ledger.ledger_import(i.master)
     return ledger.ledger_union(stored, new_transactions(spark, d))
 
 
@@ -233,39 +296,46 @@ def ingest_statements(spark: SparkSession, d: str) -> DataFrame:
 
 def ledger_export(spark: SparkSession, d: str) -> DataFrame:
     """Write the ledger as CSV in the earlier tool's layout and read the lines back."""
+    i = Inputs(spark, d)
     path = fresh_folder(spark, "export")
-    stores.export_ledger_csv(_ledger(spark, d), path)
+    stores.export_ledger_csv(i.ledger, path)
     return stores.read_ledger_csv(spark, path)
 
 
 def expense_rows(spark: SparkSession, d: str) -> DataFrame:
     """Ledger rows that are money out."""
-    return flows.expense_rows(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.expense_rows(i.ledger)
 
 
 def income_rows(spark: SparkSession, d: str) -> DataFrame:
     """Ledger rows that are money in."""
-    return flows.income_rows(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.income_rows(i.ledger)
 
 
 def to_units(spark: SparkSession, d: str) -> DataFrame:
     """Ledger money in currency units."""
-    return flows.ledger_in_units(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.ledger_in_units(i.ledger)
 
 
 def ledger_repeats(spark: SparkSession, d: str) -> DataFrame:
     """Transactions recorded more than once with identical values."""
-    return audits.ledger_repeats(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return audits.ledger_repeats(i.ledger)
 
 
 def balance_breaks(spark: SparkSession, d: str) -> DataFrame:
     """Rows whose balance does not follow from the previous balance and the amount."""
-    return audits.balance_breaks(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return audits.balance_breaks(i.ledger)
 
 
 def account_overview(spark: SparkSession, d: str) -> DataFrame:
     """One summary row per account."""
-    return audits.account_overview(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return audits.account_overview(i.ledger)
 
 
 # Balances and net worth ---------------------------------------------------------
@@ -273,49 +343,58 @@ def account_overview(spark: SparkSession, d: str) -> DataFrame:
 
 def closing_balance(spark: SparkSession, d: str) -> DataFrame:
     """Each account's last reported balance on each day it has rows."""
-    return balances.closing_balance(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.closing_balance(i.ledger)
 
 
 def balance_matrix(spark: SparkSession, d: str) -> DataFrame:
     """Closing balances, one row per day and one column per account name."""
-    book = _ledger(spark, d)
+    i = Inputs(spark, d)
+    book = i.ledger
     names = [r[0] for r in book.select("account_name").distinct().orderBy("account_name").collect()]
     return balances.balance_matrix(book, names)
 
 
 def net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Daily net worth on every day with transactions."""
-    return balances.net_worth(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.net_worth(i.ledger)
 
 
 def balance_forward_fill(spark: SparkSession, d: str) -> DataFrame:
     """Every account's carried balance on every ledger day after its first."""
-    return balances.balance_forward_fill(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.balance_forward_fill(i.ledger)
 
 
 def calendar_balances(spark: SparkSession, d: str) -> DataFrame:
     """Every account's balance on every calendar day to the ledger's end."""
-    return balances.calendar_balances(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.calendar_balances(i.ledger)
 
 
 def calendar_net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Net worth on every calendar day."""
-    return balances.calendar_net_worth(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.calendar_net_worth(i.ledger)
 
 
 def month_end_net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Net worth at each month's last ledger day and its monthly change."""
-    return balances.month_end_net_worth(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return balances.month_end_net_worth(i.ledger)
 
 
 def net_worth_by_owner(spark: SparkSession, d: str) -> DataFrame:
     """Daily net worth per customer."""
-    return balances.net_worth_by_group(_ledger(spark, d), _owners(spark, d), "owner_id")
+    i = Inputs(spark, d)
+    return balances.net_worth_by_group(i.ledger, i.owners, "owner_id")
 
 
 def series_labels(spark: SparkSession, d: str) -> DataFrame:
     """Net-worth dates and values labelled as the charts show them."""
-    worth = balances.net_worth(_ledger(spark, d))
+    i = Inputs(spark, d)
+    worth = balances.net_worth(i.ledger)
     return worth.select(
         "txn_date",
         month_label(F.col("txn_date")).alias("month_label"),
@@ -326,13 +405,15 @@ def series_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def balance_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Straight-line forecast of each account's closing balance."""
-    closing = balances.closing_balance(_ledger(spark, d))
+    i = Inputs(spark, d)
+    closing = balances.closing_balance(i.ledger)
     return forecast.linear_forecast(closing, ["account_name"], "balance_cents")
 
 
 def net_worth_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Straight-line forecast of total net worth."""
-    worth = balances.net_worth(_ledger(spark, d))
+    i = Inputs(spark, d)
+    worth = balances.net_worth(i.ledger)
     return forecast.linear_forecast(worth, [], "net_worth_cents")
 
 
@@ -341,74 +422,84 @@ def net_worth_forecast(spark: SparkSession, d: str) -> DataFrame:
 
 def account_daily_flow(spark: SparkSession, d: str) -> DataFrame:
     """Net amount and rows per account and day."""
-    return flows.account_daily_flow(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.account_daily_flow(i.ledger)
 
 
 def sum_across_accounts(spark: SparkSession, d: str) -> DataFrame:
     """Daily total of the per-account flows."""
-    return flows.sum_across_accounts(flows.account_daily_flow(_ledger(spark, d)))
+    i = Inputs(spark, d)
+    return flows.sum_across_accounts(flows.account_daily_flow(i.ledger))
 
 
 def daily_expenses(spark: SparkSession, d: str) -> DataFrame:
     """Money spent per day across all accounts."""
-    return flows.daily_expenses(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.daily_expenses(i.ledger)
 
 
 def daily_income(spark: SparkSession, d: str) -> DataFrame:
     """Money received per day across all accounts."""
-    return flows.daily_income(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.daily_income(i.ledger)
 
 
 def monthly_cashflow(spark: SparkSession, d: str) -> DataFrame:
     """Money in, out and net per account and month."""
-    return flows.monthly_cashflow(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.monthly_cashflow(i.ledger)
 
 
 def rolling_expenses_30d(spark: SparkSession, d: str) -> DataFrame:
     """Each account's spending over the 30 days ending on each of its days."""
-    return flows.rolling_expenses_30d(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.rolling_expenses_30d(i.ledger)
 
 
 def top_expenses(spark: SparkSession, d: str) -> DataFrame:
     """The ten largest expenses of each month."""
-    return flows.top_expenses(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.top_expenses(i.ledger)
 
 
 def spend_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate median and 90th percentile expense per month."""
-    return flows.spend_quantiles(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.spend_quantiles(i.ledger)
 
 
 def active_accounts_approx(spark: SparkSession, d: str) -> DataFrame:
     """Rows and approximate distinct active accounts per day."""
-    return flows.active_accounts_approx(_ledger(spark, d))
+    i = Inputs(spark, d)
+    return flows.active_accounts_approx(i.ledger)
 
 
 def owner_daily_flow(spark: SparkSession, d: str) -> DataFrame:
     """Daily income and spending per customer."""
-    rows = _ledger(spark, d).join(_owners(spark, d), "account_name", "left")
+    i = Inputs(spark, d)
+    rows = i.ledger.join(i.owners, "account_name", "left")
     return flows.daily_flow(rows, ["owner_id"])
 
 
-def _transfers(spark: SparkSession, d: str, book: DataFrame) -> DataFrame:
-    return transfers.internal_transfers(book, _owners(spark, d))
+def _transfers(i: Inputs) -> DataFrame:
+    return transfers.internal_transfers(i.ledger, i.owners)
 
 
 def internal_transfers(spark: SparkSession, d: str) -> DataFrame:
     """Same-day opposite movements between two accounts of one customer."""
-    return _transfers(spark, d, _ledger(spark, d))
+    return _transfers(Inputs(spark, d))
 
 
 def expenses_excluding_transfers(spark: SparkSession, d: str) -> DataFrame:
     """Daily spending without transfers between a customer's own accounts."""
-    book = _ledger(spark, d)
-    return flows.daily_expenses(transfers.without_transfers(book, _transfers(spark, d, book)))
+    i = Inputs(spark, d)
+    return flows.daily_expenses(transfers.without_transfers(i.ledger, _transfers(i)))
 
 
 def income_excluding_transfers(spark: SparkSession, d: str) -> DataFrame:
     """Daily income without transfers between a customer's own accounts."""
-    book = _ledger(spark, d)
-    return flows.daily_income(transfers.without_transfers(book, _transfers(spark, d, book)))
+    i = Inputs(spark, d)
+    return flows.daily_income(transfers.without_transfers(i.ledger, _transfers(i)))
 
 
 # Stored tables ------------------------------------------------------------------
@@ -416,66 +507,60 @@ def income_excluding_transfers(spark: SparkSession, d: str) -> DataFrame:
 
 def validate_ledger(spark: SparkSession, d: str) -> DataFrame:
     """Rule breaks of the stored ledger export."""
-    return validation.validate_ledger(t.master_record(spark, d))
+    i = Inputs(spark, d)
+    return validation.validate_ledger(i.master)
 
 
 def validate_accounts(spark: SparkSession, d: str) -> DataFrame:
     """Missing names, types or timestamps in the registry."""
-    return validation.validate_accounts(t.accounts(spark, d))
+    i = Inputs(spark, d)
+    return validation.validate_accounts(i.accounts)
 
 
 def check_headers(spark: SparkSession, d: str) -> DataFrame:
     """Stored column names of the ledger export and registry against the expected ones."""
-    return validation.check_headers(t.master_record(spark, d), t.accounts(spark, d))
+    i = Inputs(spark, d)
+    return validation.check_headers(i.master, i.accounts)
 
 
 # Categories ---------------------------------------------------------------------
 
 
-def _trained(spark: SparkSession, d: str):
-    from centwise.operators import categories
-
-    path = fresh_folder(spark, "categoriser")
-    result = categories.train_categoriser(t.txn_labels(spark, d), t.statement_lines(spark, d), path)
+def _trained(i: Inputs):
+    path = fresh_folder(i.spark, "categoriser")
+    result = categories.train_categoriser(i.labels, i.lines, path)
     return result, path
 
 
 def train_categoriser(spark: SparkSession, d: str) -> DataFrame:
     """Train and save the category model; report its held-out accuracy."""
-    result, _ = _trained(spark, d)
+    result, _ = _trained(Inputs(spark, d))
     return spark.createDataFrame(
         [(result.n_train, result.n_test, float(result.accuracy))],
         "n_train bigint, n_test bigint, accuracy double",
     )
 
 
-def _categorised(spark: SparkSession, d: str, book: DataFrame) -> DataFrame:
-    from pyspark.ml import PipelineModel
-
-    from centwise.operators import categories
-
-    _, path = _trained(spark, d)
-    return categories.categorise(PipelineModel.load(path), book)
+def _categorised(i: Inputs) -> DataFrame:
+    _, path = _trained(i)
+    return categories.categorise(PipelineModel.load(path), i.ledger)
 
 
 def categorise_transactions(spark: SparkSession, d: str) -> DataFrame:
     """Category, confidence and status of every ledger row, written beside the ledger."""
-    book = _ledger(spark, d)
+    i = Inputs(spark, d)
     path = fresh_folder(spark, "categorised")
-    _categorised(spark, d, book).write.mode("overwrite").parquet(path)
+    _categorised(i).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def category_series(spark: SparkSession, d: str) -> DataFrame:
     """Daily amounts per model category."""
-    from centwise.operators import categories
-
-    book = _ledger(spark, d)
-    return categories.category_series(book, _categorised(spark, d, book))
+    i = Inputs(spark, d)
+    return categories.category_series(i.ledger, _categorised(i))
 
 
 def repeat_categories(spark: SparkSession, d: str) -> DataFrame:
     """Manual categories reused for every ledger row repeating a labelled description."""
-    from centwise.operators import categories
-
-    return categories.repeat_categories(_ledger(spark, d), t.txn_labels(spark, d), t.statement_lines(spark, d))
+    i = Inputs(spark, d)
+    return categories.repeat_categories(i.ledger, i.labels, i.lines)
