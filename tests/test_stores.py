@@ -81,3 +81,18 @@ def test_empty_registry_is_created_once(spark):
     latest = store.latest()
     assert latest is not None and latest.count() == 0
     assert latest.columns == ["account_name", "account_type", "last_updated", "owner_id"]
+
+
+def test_command_line_ingest_and_query(spark, sf0001):
+    from centwise.__main__ import main
+
+    root = f"{work_dir(spark)}/cli-{uuid.uuid4().hex}"
+    code = main(
+        ["ingest", "--inputs", sf0001, "--ledger", f"{root}/ledger", "--registry", f"{root}/registry",
+         "--quarantine", f"{root}/quarantine", "--run-id", "1-cli"]
+    )
+    assert code == 0
+    assert spark.read.parquet(f"{root}/ledger").count() > 0
+    assert main(["query", "daily_income", "--inputs", sf0001, "--output", f"{root}/income"]) == 0
+    assert spark.read.parquet(f"{root}/income").columns == ["txn_date", "income_cents", "income"]
+    assert main(["query", "no_such_query", "--inputs", sf0001, "--output", f"{root}/x"]) == 2
