@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from centwise.functions import amount_label, day_label, month_label, to_units
 from centwise.operators import accounts as acc
 from centwise.operators import audits, balances, categories, cleaning, flows, forecast, ledger, transfers, validation
-from centwise.plans.ingest import IngestPaths, import_ledger
+from centwise.plans.ingest import IngestPaths, clean_statements, import_ledger
 from centwise.plans.ingest import ingest_statements as run_ingest
 from centwise.schemas import LEDGER_COLUMNS, TXN_KEY
 from centwise.session import fresh_folder
@@ -118,9 +118,9 @@ def chronological_order(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_statement(spark: SparkSession, d: str) -> DataFrame:
-    """Typed rows in cents of every accepted statement file."""
+    """Typed rows in cents of every accepted statement file, after validating and quarantining."""
     i = Inputs(spark, d)
-    return cleaning.clean_statement(i.lines)
+    return clean_statements(spark, i.lines, fresh_folder(spark, "quarantine"))
 
 
 def validate_statement(spark: SparkSession, d: str) -> DataFrame:
@@ -550,8 +550,10 @@ def categorise_transactions(spark: SparkSession, d: str) -> DataFrame:
     """Category, confidence and status of every ledger row, written beside the ledger."""
     i = Inputs(spark, d)
     path = fresh_folder(spark, "categorised")
-    _categorised(i).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _categorised(i).write.mode("overwrite").parquet(f"{path}/categories")
+    written = spark.read.parquet(f"{path}/categories")
+    categories.review_list(written, i.ledger).write.mode("overwrite").parquet(f"{path}/review")
+    return written
 
 
 def category_series(spark: SparkSession, d: str) -> DataFrame:
