@@ -1,6 +1,6 @@
 """The multi-account ledger: import, tagging, deduplication and append order.
 
-The ledger L starts as the stored ledger (the earlier tool's export) and
+The ledger L starts as the stored ledger (the legacy ledger export) and
 grows by every upload's *unseen* transactions. A transaction is identified
 by six values (``schemas.TXN_KEY``). Uploads are applied in batch order
 (upload time, then upload id); a clean row of an upload is added unless its
@@ -28,7 +28,7 @@ STORED_COLUMNS = ["file_row", *TXN_KEY]
 
 
 def stored_rows(master: DataFrame) -> DataFrame:
-    """The earlier tool's ledger with day-first dates parsed, nothing trimmed."""
+    """The legacy ledger export with day-first dates parsed, nothing trimmed."""
     return master.select(
         "file_row",
         parse_day_first(F.col("date_text")).alias("txn_date"),

@@ -264,7 +264,7 @@ def _run_ingest(spark: SparkSession, d: str, paths: IngestPaths) -> DataFrame:
 
 
 def ledger_import(spark: SparkSession, d: str) -> DataFrame:
-    """Import the earlier tool's export as the typed starting ledger table."""
+    """Import the legacy ledger export as the typed starting ledger table."""
     i = Inputs(spark, d)
     store = stores.LedgerStore(spark, _ingest_paths(spark).ledger)
     import_ledger(spark, i.master, store)
@@ -295,7 +295,7 @@ def ingest_statements(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ledger_export(spark: SparkSession, d: str) -> DataFrame:
-    """Write the ledger as CSV in the earlier tool's layout and read the lines back."""
+    """Write the ledger as CSV in the legacy CSV layout and read the lines back."""
     i = Inputs(spark, d)
     path = fresh_folder(spark, "export")
     stores.export_ledger_csv(i.ledger, path)

@@ -60,7 +60,7 @@ ACCOUNTS_SCHEMA = T.StructType(
     ]
 )
 
-# Header line of the ledger CSV kept by users of the single-user tool.
+# Header line of the legacy ledger CSV layout.
 LEDGER_CSV_HEADER = ["Date", "Amount", "Desc", "Balance", "Account Name", "Account Type"]
 
 # Money shown in currency units keeps exactly two decimals.

@@ -56,7 +56,7 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The earlier tool's ledger export, in stored column order."""
+    """The legacy ledger export, in stored column order."""
     return spread(read_table(spark, tables_dir, "master_record"), "file_row")
 
 

@@ -9,7 +9,7 @@ def _lines(spark, data):
 
 
 def test_drops_incomplete_and_converts_to_cents(spark):
-    # The four-line statement of the single-user tool's own cleaning test.
+    # A made-up four-line statement: one usable line, three missing a value.
     lines = _lines(
         spark,
         [

@@ -2,8 +2,7 @@ from centwise.operators.ledger import build_ledger, ledger_union, new_transactio
 
 from helpers import MASTER_DDL, STATEMENT_DDL, UPLOADS_DDL, at, day, rows
 
-# The five statement rows of the single-user tool's deduplication tests,
-# all in one "Current" account.
+# Five made-up statement rows, all in one "Current" account.
 A = ("01/01/2024", "-50.00", "Coles", "950.00")
 B = ("15/01/2024", "100.00", "Salary", "1050.00")
 C = ("01/02/2024", "-30.00", "Netflix", "1020.00")
