@@ -27,6 +27,18 @@ from centwise.operators.ordering import number_within
 LINE_BUCKET = 4096
 
 
+# Columns that parse_lines adds to raw statement lines.
+PARSED_COLUMNS = [
+    "txn_date",
+    "amount_cents",
+    "balance_cents",
+    "date_status",
+    "amount_status",
+    "balance_status",
+    "description_missing",
+]
+
+
 def _status(missing: str, value: str) -> Column:
     return (
         F.when(F.col(missing), F.lit("missing"))
@@ -40,7 +52,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Values are parsed once in one projection and the statuses derived from
     them in the next, so no date or decimal parse runs twice per line.
+    Lines that already carry the parsed columns are returned as they are.
     """
+    if set(PARSED_COLUMNS) <= set(lines.columns):
+        return lines
     values = lines.withColumns(
         {
             "txn_date": parse_day_first(F.col("date_text")),
@@ -83,7 +98,8 @@ def breaks_file() -> Column:
 def drop_incomplete(lines: DataFrame) -> DataFrame:
     """Lines whose date, amount and balance are all present, text unchanged."""
     parsed = parse_lines(lines)
-    return parsed.filter(~incomplete()).select(*lines.columns)
+    raw = [c for c in lines.columns if c not in PARSED_COLUMNS]
+    return parsed.filter(~incomplete()).select(*raw)
 
 
 def rejected_uploads(parsed: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return t.statement_lines(self.spark, self.folder)
+        raw = t.read_table(self.spark, self.folder, "statement_lines")
+        return t.spread(raw, "upload_id", "line_no", prepare=cleaning.parse_lines)
 
     @cached_property
     def uploads(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from centwise.session import work_dir
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, prepare=None) -> DataFrame:
     """Spread a table that scans as fewer partitions than the cluster has cores.
 
     A large table arrives in many file splits and is left alone; a table
@@ -23,13 +23,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     to stay deterministic on retry. The spread copy is checkpointed to the
     shared folder, because Catalyst would otherwise push later filters
     below the repartition, back into the single scan task, and every branch
-    of a plan would rescan the table.
+    of a plan would rescan the table. ``prepare`` (for example the
+    statement parse) runs on the spread rows before the checkpoint, so every
+    branch reads its result instead of recomputing it.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         work_dir(spark)
-        return df.repartition(cores, *keys).checkpoint(eager=True)
+        spreaded = df.repartition(cores, *keys)
+        if prepare is not None:
+            spreaded = prepare(spreaded)
+        return spreaded.checkpoint(eager=True)
     return df
 
 
