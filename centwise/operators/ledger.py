@@ -117,7 +117,7 @@ def new_transactions(master: DataFrame, uploads: DataFrame, lines: DataFrame) ->
     return added.select("upload_id", "line_no", *TXN_KEY)
 
 
-def append_order(added: DataFrame) -> list:
+def append_order() -> list:
     """Order of appended rows: batch order of the upload, then oldest first."""
     return [
         F.col("uploaded_at").asc(),
@@ -153,7 +153,7 @@ def build_ledger(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> Dat
             *TXN_KEY,
         )
     )
-    order = [F.col("_src").asc(), F.col("file_row").asc(), *append_order(added)]
+    order = [F.col("_src").asc(), F.col("file_row").asc(), *append_order()]
     return number_globally(both, order, "entry_seq").select(
         "entry_seq", *TXN_KEY, "upload_id", "line_no"
     )

@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centwise.functions import amount_label, day_label, month_label, to_units
+from centwise.functions import amount_label, day_label, month_label
 from centwise.operators import accounts as acc
 from centwise.operators import audits, balances, categories, cleaning, flows, forecast, ledger, transfers, validation
 from centwise.plans.ingest import IngestPaths, clean_statements, import_ledger
