@@ -9,6 +9,9 @@ from centwise.operators.cleaning import breaks_file, incomplete, parse_lines
 from centwise.operators.ordering import running_max_before
 from centwise.schemas import STATEMENT_FIELDS, TXN_KEY
 
+# Consecutive entry_seq values per bucket when walking an account's rows.
+ENTRY_BLOCK = 4096
+
 
 def line_stats(lines: DataFrame) -> DataFrame:
     """Per upload: lines read, lines dropped as incomplete, lines breaking the file."""
@@ -138,19 +141,22 @@ def balance_breaks(ledger: DataFrame) -> DataFrame:
     """Ledger rows whose balance is not the previous balance plus the amount.
 
     The previous row of an account (by date, then entry_seq) is found in two
-    levels: inside one account-day with a window over that day's rows, and
-    across days from the previous day's closing balance, a table of one row
-    per account and day. No account's history goes to a single task.
+    levels. Rows are cut into buckets of one account, one day and one block
+    of ``ENTRY_BLOCK`` consecutive entry_seq values; inside a bucket a window
+    gives the previous row, and the first row of a bucket takes the last
+    balance of the account's previous bucket, from a table of one row per
+    bucket. No account, and no busy account-day, goes to a single task.
     """
-    day = ["account_name", "txn_date"]
-    closing = ledger.groupBy(*day).agg(F.max_by("balance_cents", "entry_seq").alias("_close"))
-    prev_day = closing.select(
-        *day,
-        F.lag("_close").over(Window.partitionBy("account_name").orderBy("txn_date")).alias("_prev_close"),
-    )
-    within = Window.partitionBy(*day).orderBy("entry_seq")
-    rows = ledger.join(prev_day, day).withColumn(
-        "_prev", F.coalesce(F.lag("balance_cents").over(within), F.col("_prev_close"))
+    blocked = ledger.withColumn("_block", F.floor(F.col("entry_seq") / ENTRY_BLOCK))
+    bucket = ["account_name", "txn_date", "_block"]
+    last = blocked.groupBy(*bucket).agg(F.max_by("balance_cents", "entry_seq").alias("_last"))
+    before = last.select(
+        *bucket,
+        F.lag("_last").over(Window.partitionBy("account_name").orderBy("txn_date", "_block")).alias("_prev_last"),
+    )
+    within = Window.partitionBy(*bucket).orderBy("entry_seq")
+    rows = blocked.join(before, bucket).withColumn(
+        "_prev", F.coalesce(F.lag("balance_cents").over(within), F.col("_prev_last"))
     )
     expected = F.col("_prev") + F.col("amount_cents")
     return rows.filter(F.col("_prev").isNotNull() & (F.col("balance_cents") != expected)).select(

@@ -64,3 +64,19 @@ def test_top_expenses_breaks_ties_by_entry(spark):
     data = [(i, 1 + i % 28, -100 if i < 12 else -5, 0, "A") for i in range(1, 16)]
     ranked = flows.top_expenses(_ledger(spark, data)).orderBy("rank").collect()
     assert [r.entry_seq for r in ranked] == list(range(1, 11))
+
+
+def test_balance_breaks_across_blocks_and_days(spark):
+    from centwise.operators import audits
+
+    # Made-up history: one account, 9000 rows on two days, one wrong balance
+    # right after a block boundary and one at the first row of day two.
+    data, balance = [], 0
+    for seq in range(1, 9001):
+        day_of_month = 1 if seq <= 5000 else 2
+        balance += 10
+        reported = balance + (7 if seq in (4097, 5001) else 0)
+        data.append((seq, day_of_month, 10, reported, "A"))
+        balance = reported
+    breaks = audits.balance_breaks(_ledger(spark, data)).orderBy("entry_seq").collect()
+    assert [(r.entry_seq, r.gap_cents) for r in breaks] == [(4097, 7), (5001, 7)]
