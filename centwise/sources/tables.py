@@ -28,8 +28,12 @@ def spread(df: DataFrame, *keys: str, prepare=None) -> DataFrame:
     branch reads its result instead of recomputing it.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect): leave as is
+        return df
+    if partitions < cores:
         work_dir(spark)
         spreaded = df.repartition(cores, *keys)
         if prepare is not None:
