@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from centwise.llm.decontamination import find_benchmark_text
 from centwise.llm.mixing import mix_sources
+from centwise.llm.neighbours import search, usable_vectors
+from centwise.llm.quality import score_quality, train
 from centwise.llm.sharding import shard_rows
 from centwise.sources.tables import read_table
 
@@ -66,3 +68,19 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     mixed = mix_sources(docs, source_weights(docs))
     first = F.element_at("positions", F.when(F.size("positions") > 0, 1))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    weights = train(docs, read_table(spark, tables, "labels").where(~held_out))
+    return score_quality(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 nearest vectors found for every vector whose id is divisible by 100."""
+    vectors = usable_vectors(read_table(spark, tables, "embeddings")).checkpoint()
+    return search(vectors, vectors.where("vec_id % 100 = 0"))

@@ -44,15 +44,16 @@ def row_at(shard: int, slot: int, size: int, shards: int, seed: int = 0) -> int:
     return int(permute(np.array([slot * shards + shard]), size, seed, back=True)[0])
 
 
-def number_rows(df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, keys: list[str], name: str, running: str | None = None) -> tuple[DataFrame, int]:
     """Add ``name`` = 0, 1, ... in the order of ``keys``, and return the row count.
 
-    The sorted rows are written once to the shared folder, each with its
-    partition and its position there; a row's number is that position plus the
-    rows of the partitions before. Only one row per partition is broadcast.
+    With ``running``, a column of whole numbers, also add ``<running>_before``:
+    its sum over all earlier rows. The sorted rows are written once to the
+    shared folder, each with its partition and its position there; what the
+    partitions before add up to is one broadcast row per partition.
     """
     spark = df.sparkSession
-    part, pos, first = free_name(df, "part"), free_name(df, "pos"), free_name(df, "first")
+    part, pos, first, total = (free_name(df, c) for c in ("part", "pos", "first", "total"))
     folder = fresh_folder(spark, "numbered")
     order = [column(k).asc_nulls_last() for k in keys]
     (
@@ -62,11 +63,19 @@ def number_rows(df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, i
         .write.parquet(folder)
     )
     rows = spark.read.parquet(folder)
-    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
+    summed = column(running) if running else F.lit(0)
+    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"), F.sum(summed).alias("t"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(first))
-    number = (column(first) + column(pos)).cast("bigint")
-    return rows.join(F.broadcast(offsets), part).select(*[column(c) for c in df.columns if c != name], number.alias(name)), rows.count()
+    offsets = counts.select(
+        part, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(n) for c, n in (("n", first), ("t", total))]
+    )
+    added = [(column(first) + column(pos)).cast("bigint").alias(name)]
+    if running:
+        inside = Window.partitionBy(part).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+        upto = F.coalesce(F.sum(summed).over(inside), F.lit(0)) + column(total)
+        added.append(upto.cast("bigint").alias(f"{running}_before"))
+    kept = [column(c) for c in df.columns if c != name]
+    return rows.join(F.broadcast(offsets), part).select(*kept, *added), rows.count()
 
 
 def shard_rows(df: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
