@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.decontamination import find_benchmark_text
+from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.mixing import mix_sources
 from centwise.llm.neighbours import search, usable_vectors
 from centwise.llm.quality import score_quality, train
@@ -84,3 +85,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 10 nearest vectors found for every vector whose id is divisible by 100."""
     vectors = usable_vectors(read_table(spark, tables, "embeddings")).checkpoint()
     return search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80% of their five-word shingles."""
+    return jaccard_components(read_table(spark, tables, "documents").select("doc_id", "text"))
