@@ -42,6 +42,49 @@ def _identity(grams: np.ndarray) -> int:
     return int(mix(np.array([total])).view(np.int64)[0])
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """512 bits as 8 numbers; each hash of the set flips one bit."""
+    flips = np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
+def segments_of(node: int, grams: np.ndarray) -> list[dict]:
+    """The parts of a sorted set of hashes that fall into each fragment of their order."""
+    cuts = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1, dtype=np.uint64))
+    pieces = [(f, grams[cuts[f] : cuts[f + 1]].view(np.int64)) for f in range(FRAGMENTS)]
+    return [{"node": node, "fragment": f, "grams": g} for f, g in pieces if len(g)]
+
+
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets share ``percent`` of their union.
+
+    ``nodes`` has ``node, n, parity`` of each set, ``segments`` its hashes by
+    ``fragment``. Overlaps are counted per fragment and summed per pair.
+    """
+    left, right = (
+        nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"parity_{s}")) for s in "ab"
+    )
+    both = F.col("n_a") + F.col("n_b")
+    flips = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(flips, F.lit(0), lambda s, x: s + x)
+    near = pairs.join(left, "a").join(right, "b").where(
+        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * both)
+    )
+    near = near.select("a", "b", both.alias("both"))
+    one = segments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    two = segments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+    shared = near.join(one, "a").join(two, ["b", "fragment"])
+    partial = shared.select("a", "b", "both", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+    summed = partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("both").alias("both"))
+    return summed.where((100 + percent) * F.col("overlap") >= percent * F.col("both")).select("a", "b")
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The distinct ``key, node`` rows of keys that several nodes have."""
+    ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    return written(keys.join(ends.where("low < high").select("key"), "key", "left_semi").distinct(), "members")
+
+
 def _summaries(width: int):
     """Per document: set size, set identity and parity sketch; then the task's shingle counts."""
 
@@ -55,8 +98,7 @@ def _summaries(width: int):
                     rows.append((0, None, None))
                     continue
                 held.append(grams >> np.uint64(64 - COUNT_BITS))
-                flips = np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                rows.append((len(grams), _identity(grams), np.packbits(flips.astype(np.uint8)).view(np.int64)))
+                rows.append((len(grams), _identity(grams), parity_sketch(grams)))
             if held:
                 counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "parity"], dtype=object)
@@ -123,9 +165,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
             yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes, np.int64), sizes)})
 
     keys = written(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint"), "first-shingles")
-    ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = written(keys.join(ends.where("low < high").select("key"), "key", "left_semi").distinct(), "members")
-
+    members = shared_keys(keys)
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")
     )
@@ -133,38 +173,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     @F.pandas_udf("array<struct<node:bigint,fragment:int,grams:array<bigint>>>")
     def segments(texts: pd.Series) -> pd.Series:
-        out = []
-        for one in texts:
-            grams = shingle_set(one, width)
-            cuts = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1, dtype=np.uint64))
-            node = _identity(grams)
-            pieces = [(f, grams[cuts[f] : cuts[f + 1]].view(np.int64)) for f in range(FRAGMENTS)]
-            out.append([{"node": node, "fragment": f, "grams": g} for f, g in pieces if len(g)])
-        return pd.Series(out, dtype=object)
+        sets = [shingle_set(one, width) for one in texts]
+        return pd.Series([segments_of(_identity(grams), grams) for grams in sets], dtype=object)
 
     chosen = text.join(bounded(nodes.select("doc")), "doc", "left_semi")
     cut = chosen.select(F.explode(segments("text")).alias("s")).select("s.*")
     cut = written(cut.dropDuplicates(["node", "fragment"]), "segments")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        left, right = (
-            nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"parity_{s}")) for s in "ab"
-        )
-        both = F.col("n_a") + F.col("n_b")
-        flips = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        differ = F.aggregate(flips, F.lit(0), lambda s, x: s + x)
-        near = pairs.join(left, "a").join(right, "b").where(
-            (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * both)
-        )
-        near = near.select("a", "b", both.alias("both"))
-        one = cut.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-        two = cut.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-        shared = near.join(one, "a").join(two, ["b", "fragment"])
-        partial = shared.select("a", "b", "both", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-        summed = partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("both").alias("both"))
-        return summed.where((100 + percent) * F.col("overlap") >= percent * F.col("both"))
-
-    joined = sets.join(connect(members, check), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, cut, percent))
+    joined = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("doc").alias("component_id"))
     named = joined.join(smallest, "component", "left")
     return named.select(F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))

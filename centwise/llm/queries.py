@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.decontamination import find_benchmark_text
+from centwise.llm.fuzzy_lines import drop_similar_lines
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.mixing import mix_sources
 from centwise.llm.neighbours import search, usable_vectors
@@ -90,3 +91,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 80% of their five-word shingles."""
     return jaccard_components(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without lines that are nearly the same as an earlier line."""
+    return drop_similar_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
