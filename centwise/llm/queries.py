@@ -15,6 +15,7 @@ from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.mixing import mix_sources
 from centwise.llm.neighbours import search, usable_vectors
 from centwise.llm.quality import score_quality, train
+from centwise.llm.repeated_passages import remove_repeats
 from centwise.llm.sharding import shard_rows
 from centwise.sources.tables import read_table
 
@@ -96,3 +97,9 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without lines that are nearly the same as an earlier line."""
     return drop_similar_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def unrepeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that stand earlier in the corpus."""
+    found = remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
