@@ -85,25 +85,29 @@ def similar_lines(docs: DataFrame, width: int = 8, percent: int = 80) -> DataFra
                 nodes = np.array([n for n, _ in new[run]], np.int64)
                 yield pd.DataFrame({"key": signatures(texts[run], width).ravel(), "node": np.repeat(nodes, BANDS)})
 
-    members = shared_keys(written(lines.select("node", "line").mapInPandas(bands, "key bigint, node bigint"), "bands"))
+    members = shared_keys(lines.select("node", "line").mapInPandas(bands, "key bigint, node bigint"))
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for node, line in zip(batch["node"], batch["line"]):
-                if node in seen:
-                    continue
-                seen.add(node)
-                grams = np.unique(line_shingles([line], width)[0])
-                rows += [s | {"n": len(grams), "parity": parity_sketch(grams)} for s in segments_of(node, grams)]
-            yield pd.DataFrame(rows, columns=["node", "fragment", "grams", "n", "parity"])
-
-    wanted = lines.select("node", "line").join(bounded(members.select("node").distinct()), "node", "left_semi")
-    kept = "node bigint, fragment int, grams array<bigint>, n bigint, parity array<bigint>"
-    cut = written(wanted.mapInPandas(sets, kept).dropDuplicates(["node", "fragment"]), "segments")
-    nodes = written(cut.select("node", "n", "parity").dropDuplicates(["node"]), "candidates")
-    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, cut, percent))
+            sets = [np.unique(line_shingles([x], width)[0]) for x in batch["line"]]
+            yield pd.DataFrame({"node": batch["node"], "n": list(map(len, sets)), "parity": list(map(parity_sketch, sets))})
+
+    @F.pandas_udf("array<struct<node:bigint,fragment:int,grams:array<bigint>>>")
+    def segments(nodes: pd.Series, texts: pd.Series) -> pd.Series:
+        sets = [np.unique(line_shingles([x], width)[0]) for x in texts]
+        return pd.Series([segments_of(n, grams) for n, grams in zip(nodes, sets)], dtype=object)
+
+    def one_of_each(wanted: DataFrame) -> DataFrame:
+        """One row for every wanted line; a line's first document stands for it."""
+        first = lines.join(bounded(wanted), "node", "left_semi").groupBy("node")
+        return first.agg(F.first("line").alias("line"))
+
+    def segments_for(wanted: DataFrame) -> DataFrame:
+        return one_of_each(wanted).select(F.explode(segments("node", "line")).alias("s")).select("s.*")
+
+    wanted = written(members.select("node").distinct(), "candidates")
+    nodes = written(one_of_each(wanted).mapInPandas(sketches, "node bigint, n bigint, parity array<bigint>"), "sketches")
+    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent))
     places = lines.select("doc_id", "line_no", "node").join(labels, "node", "left")
     places = written(places.select("doc_id", "line_no", F.coalesce("component", "node").alias("component")), "lines")
     place = F.struct("doc_id", "line_no")

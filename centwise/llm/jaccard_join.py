@@ -16,7 +16,7 @@ in a table of fixed size. Any order gives the same result; a good one is faster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,11 +55,15 @@ def segments_of(node: int, grams: np.ndarray) -> list[dict]:
     return [{"node": node, "fragment": f, "grams": g} for f, g in pieces if len(g)]
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(
+    pairs: DataFrame, nodes: DataFrame, segments_for: Callable[[DataFrame], DataFrame], percent: int
+) -> DataFrame:
     """The pairs ``a, b`` whose sets share ``percent`` of their union.
 
-    ``nodes`` has ``node, n, parity`` of each set, ``segments`` its hashes by
-    ``fragment``. Overlaps are counted per fragment and summed per pair.
+    ``nodes`` has ``node, n, parity`` of each set. ``segments_for`` returns the
+    hashes (``node, fragment, grams``) of at least the nodes it is given; only
+    pairs that the bounds let through need them. Overlaps are counted per
+    fragment and summed per pair; a segment that comes twice counts once.
     """
     left, right = (
         nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"parity_{s}")) for s in "ab"
@@ -70,19 +74,25 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, segments: DataFrame, perce
     near = pairs.join(left, "a").join(right, "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * both)
     )
-    near = near.select("a", "b", both.alias("both"))
+    near = written(near.select("a", "b", both.alias("both")), "near")
+    segments = segments_for(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     one = segments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     two = segments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     shared = near.join(one, "a").join(two, ["b", "fragment"])
-    partial = shared.select("a", "b", "both", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+    counted = F.size(F.array_intersect("grams_a", "grams_b"))
+    partial = shared.groupBy("a", "b", "fragment").agg(F.max(counted).alias("overlap"), F.first("both").alias("both"))
     summed = partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("both").alias("both"))
     return summed.where((100 + percent) * F.col("overlap") >= percent * F.col("both")).select("a", "b")
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The distinct ``key, node`` rows of keys that several nodes have."""
-    ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    return written(keys.join(ends.where("low < high").select("key"), "key", "left_semi").distinct(), "members")
+    """The distinct ``key, node`` rows of keys that stand in several rows.
+
+    ``keys`` is computed twice rather than stored: it is much larger than the
+    result, and most of its keys are unique.
+    """
+    shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    return written(keys.join(bounded(shared), "key", "left_semi").distinct(), "members")
 
 
 def _summaries(width: int):
@@ -164,8 +174,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                 sizes.append(min(n, len(grams)))
             yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes, np.int64), sizes)})
 
-    keys = written(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint"), "first-shingles")
-    members = shared_keys(keys)
+    members = shared_keys(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint"))
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")
     )
@@ -176,11 +185,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         sets = [shingle_set(one, width) for one in texts]
         return pd.Series([segments_of(_identity(grams), grams) for grams in sets], dtype=object)
 
-    chosen = text.join(bounded(nodes.select("doc")), "doc", "left_semi")
-    cut = chosen.select(F.explode(segments("text")).alias("s")).select("s.*")
-    cut = written(cut.dropDuplicates(["node", "fragment"]), "segments")
+    def segments_for(wanted: DataFrame) -> DataFrame:
+        chosen = text.join(bounded(wanted.join(nodes, "node").select("doc").distinct()), "doc", "left_semi")
+        return chosen.select(F.explode(segments("text")).alias("s")).select("s.*")
 
-    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, cut, percent))
+    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent))
     joined = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("doc").alias("component_id"))
     named = joined.join(smallest, "component", "left")

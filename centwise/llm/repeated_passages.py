@@ -25,7 +25,7 @@ from centwise.llm.text import BLOCK, column, free_name, mix, running_hash, with_
 
 TRIGGER = 32
 #: Text bytes whose phrases one task gathers.
-SHARE = 48 << 20
+SHARE = 16 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 RUN = "at bigint, tie bigint, first bigint, last bigint, key bigint"
 
@@ -113,7 +113,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 if n := len(found["first"]):
                     held.append(found | {"at": np.full(n, at), "tie": np.full(n, tie)})
                     kept += n
-                if kept > 1_000_000:
+                if kept > 300_000:
                     yield packed()
                     held, kept = [], 0
         if held:
