@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.llm.jaccard_join import parity_sketch, segments_of, shared_keys, similar_pairs
+from centwise.llm.jaccard_join import SEGMENT, parity_sketch, segment_rows, shared_keys, similar_pairs, slices
 from centwise.llm.linking import bounded, connect, written
 from centwise.llm.text import column, free_name, gram_hashes, mix
 
@@ -92,10 +92,10 @@ def similar_lines(docs: DataFrame, width: int = 8, percent: int = 80) -> DataFra
             sets = [np.unique(line_shingles([x], width)[0]) for x in batch["line"]]
             yield pd.DataFrame({"node": batch["node"], "n": list(map(len, sets)), "parity": list(map(parity_sketch, sets))})
 
-    @F.pandas_udf("array<struct<node:bigint,fragment:int,grams:array<bigint>>>")
-    def segments(nodes: pd.Series, texts: pd.Series) -> pd.Series:
-        sets = [np.unique(line_shingles([x], width)[0]) for x in texts]
-        return pd.Series([segments_of(n, grams) for n, grams in zip(nodes, sets)], dtype=object)
+    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in slices(batches):
+            sets = [np.unique(line_shingles([x], width)[0]) for x in part["line"]]
+            yield segment_rows(zip(part["node"], sets))
 
     def one_of_each(wanted: DataFrame) -> DataFrame:
         """One row for every wanted line; a line's first document stands for it."""
@@ -103,7 +103,7 @@ def similar_lines(docs: DataFrame, width: int = 8, percent: int = 80) -> DataFra
         return first.agg(F.first("line").alias("line"))
 
     def segments_for(wanted: DataFrame) -> DataFrame:
-        return one_of_each(wanted).select(F.explode(segments("node", "line")).alias("s")).select("s.*")
+        return one_of_each(wanted).mapInPandas(segments, SEGMENT)
 
     wanted = written(members.select("node").distinct(), "candidates")
     nodes = written(one_of_each(wanted).mapInPandas(sketches, "node bigint, n bigint, parity array<bigint>"), "sketches")

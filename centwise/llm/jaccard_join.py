@@ -16,7 +16,7 @@ in a table of fixed size. Any order gives the same result; a good one is faster.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,12 +49,27 @@ def parity_sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def segments_of(node: int, grams: np.ndarray) -> list[dict]:
-    """The parts of a sorted set of hashes that fall into each fragment of their order."""
+    """The parts of a sorted set of hashes that fall into each fragment of their order, one row for each."""
     cuts = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1, dtype=np.uint64))
     pieces = [(f, grams[cuts[f] : cuts[f + 1]].view(np.int64)) for f in range(FRAGMENTS)]
     return [{"node": node, "fragment": f, "grams": g} for f, g in pieces if len(g)]
 
 
+SEGMENT = "node bigint, fragment int, grams array<bigint>"
+
+
+def segment_rows(sets: Iterable[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """The segments of several sets."""
+    return pd.DataFrame([s for node, grams in sets for s in segments_of(node, grams)], columns=["node", "fragment", "grams"])
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The batches in short pieces, so that what is made of one stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def similar_pairs(
     pairs: DataFrame, nodes: DataFrame, segments_for: Callable[[DataFrame], DataFrame], percent: int
 ) -> DataFrame:
@@ -101,16 +116,14 @@ def _summaries(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
-            rows, held = [], []
+            rows = []
             for text in batch["text"]:
                 grams = shingle_set(text, width)
                 if not len(grams):
                     rows.append((0, None, None))
                     continue
-                held.append(grams >> np.uint64(64 - COUNT_BITS))
+                np.add.at(counts, (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
                 rows.append((len(grams), _identity(grams), parity_sketch(grams)))
-            if held:
-                counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "parity"], dtype=object)
             yield out.assign(doc=batch["doc"].astype(object).where(batch["doc"].notna(), None), chunk=None, counts=None)
         small = np.minimum(counts, 65535).astype(np.uint16)
@@ -158,21 +171,20 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, seen = order.value, set()
-        for batch in batches:
-            keys, nodes, sizes = [np.zeros(0, np.uint64)], [], []
-            for one in batch["text"]:
+        for part in slices(batches):
+            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for one in part["text"]:
                 grams = shingle_set(one, width)
                 if not len(grams) or (node := _identity(grams)) in seen:
                     continue  # an equal set of this task already stands for it
                 seen.add(node)
-                if len(seen) > 200_000:
+                if len(seen) > 100_000:
                     seen.clear()
                 n = len(grams) - -(-percent * len(grams) // 100) + 1
                 rank = counts[grams >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
                 keys.append(grams[np.argpartition(rank, n - 1)[:n]] if n < len(grams) else grams)
-                nodes.append(node)
-                sizes.append(min(n, len(grams)))
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes, np.int64), sizes)})
+                nodes.append(np.full(len(keys[-1]), node))
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.concatenate(nodes)})
 
     members = shared_keys(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint"))
     nodes = sets.where("node is not null").groupBy("node").agg(
@@ -180,14 +192,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     )
     nodes = written(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
 
-    @F.pandas_udf("array<struct<node:bigint,fragment:int,grams:array<bigint>>>")
-    def segments(texts: pd.Series) -> pd.Series:
-        sets = [shingle_set(one, width) for one in texts]
-        return pd.Series([segments_of(_identity(grams), grams) for grams in sets], dtype=object)
+    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in slices(batches):
+            sets = [shingle_set(one, width) for one in part["text"]]
+            yield segment_rows((_identity(grams), grams) for grams in sets)
 
     def segments_for(wanted: DataFrame) -> DataFrame:
         chosen = text.join(bounded(wanted.join(nodes, "node").select("doc").distinct()), "doc", "left_semi")
-        return chosen.select(F.explode(segments("text")).alias("s")).select("s.*")
+        return chosen.select("text").mapInPandas(segments, SEGMENT)
 
     labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent))
     joined = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

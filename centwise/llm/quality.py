@@ -84,7 +84,8 @@ def train(
         weights = fit([e[1:] for e in examples], passes, rate, l1, 1.0)
         yield pd.DataFrame({"weights": [weights.tobytes()]})
 
-    return np.frombuffer(rows.repartition(1).mapInPandas(learn, "weights binary").first()[0], np.float32)
+    learned = rows.repartition(1).mapInPandas(learn, "weights binary").first()
+    return np.frombuffer(learned[0], np.float32) if learned else np.zeros(1 << BITS, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
