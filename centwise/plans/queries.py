@@ -31,8 +31,7 @@ from centwise.sources.statements import statement_scan as scan_statements
 class Inputs:
     """The input tables of one folder, each read once per query.
 
-    A query that needs statement lines in several branches reads (and, for
-    a single-split table, spreads) them once and shares the DataFrame.
+    Statement lines are parsed once; every branch of a query reads the result.
     """
 
     def __init__(self, spark: SparkSession, d: str):
@@ -41,8 +40,7 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        raw = t.read_table(self.spark, self.folder, "statement_lines")
-        return t.spread(raw, "upload_id", "line_no", prepare=cleaning.parse_lines)
+        return t.parsed_once(cleaning.parse_lines(t.statement_lines(self.spark, self.folder)))
 
     @cached_property
     def uploads(self) -> DataFrame:
@@ -348,14 +346,6 @@ def closing_balance(spark: SparkSession, d: str) -> DataFrame:
     return balances.closing_balance(i.ledger)
 
 
-def balance_matrix(spark: SparkSession, d: str) -> DataFrame:
-    """Closing balances, one row per day and one column per account name."""
-    i = Inputs(spark, d)
-    book = i.ledger
-    names = [r[0] for r in book.select("account_name").distinct().orderBy("account_name").collect()]
-    return balances.balance_matrix(book, names)
-
-
 def net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Daily net worth on every day with transactions."""
     i = Inputs(spark, d)

@@ -10,36 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centwise.session import work_dir
-
-
-def spread(df: DataFrame, *keys: str, prepare=None) -> DataFrame:
-    """Spread a table that scans as fewer partitions than the cluster has cores.
-
-    A large table arrives in many file splits and is left alone; a table
-    stored as one or two row groups would otherwise run every per-row step
-    of its stage in one task. Rows are hash-partitioned on ``keys`` (which
-    should be close to unique): unlike round-robin this needs no local sort
-    to stay deterministic on retry. The spread copy is checkpointed to the
-    shared folder, because Catalyst would otherwise push later filters
-    below the repartition, back into the single scan task, and every branch
-    of a plan would rescan the table. ``prepare`` (for example the
-    statement parse) runs on the spread rows before the checkpoint, so every
-    branch reads its result instead of recomputing it.
+from centwise.session import fresh_folder
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """``df`` as written to the shared folder, so every branch of a plan reads its columns from there.
+
+    For results that are costly per row, such as parsed statement lines.
     """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect): leave as is
-        return df
-    if partitions < cores:
-        work_dir(spark)
-        spreaded = df.repartition(cores, *keys)
-        if prepare is not None:
-            spreaded = prepare(spreaded)
-        return spreaded.checkpoint(eager=True)
-    return df
+    folder = fresh_folder(df.sparkSession, "parsed")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,7 +30,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw statement lines: upload_id, line_no and four text fields."""
-    return spread(read_table(spark, tables_dir, "statement_lines"), "upload_id", "line_no")
+    return read_table(spark, tables_dir, "statement_lines")
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +47,7 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy ledger export, in stored column order."""
-    return spread(read_table(spark, tables_dir, "master_record"), "file_row")
+    return read_table(spark, tables_dir, "master_record")
 
 
 def txn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

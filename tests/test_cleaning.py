@@ -9,18 +9,22 @@ def _lines(spark, data):
 
 
 def test_drops_incomplete_and_converts_to_cents(spark):
-    # A made-up four-line statement: one usable line, three missing a value.
+    # Lines of an invented account: a pending payment, a line without amount, one without date, two whole ones.
     lines = _lines(
         spark,
         [
-            (1, 1, "01/02/2024", "-30.00", "Netflix", "1020.00"),
-            (1, 2, "15/03/2024", "-80.00", "Rent", None),
-            (1, 3, "30/01/2024", None, "Error", "26.75"),
-            (1, 4, None, "50.00", "Haircut", "94.16"),
+            (7, 1, "19/08/2022", "-7.35", "Ferry ticket (pending)", "n/a"),
+            (7, 2, "18/08/2022", "+640.119", "Choir fees", "702.4"),
+            (7, 3, "18/08/2022", "", "Balance note", "62.29"),
+            (7, 4, "NaN", "-11.00", "Sheet music", "62.29"),
+            (7, 5, "3/8/2022", "-0.01", "Rounding", "73.29"),
         ],
     )
     clean = cleaning.clean_statement(lines)
-    assert rows(clean) == [(1, 1, 1, day("01/02/2024"), -3000, "Netflix", 102000)]
+    assert rows(clean) == [
+        (7, 2, 2, day("18/08/2022"), 64011, "Choir fees", 70240),
+        (7, 5, 1, day("03/08/2022"), -1, "Rounding", 7329),
+    ]
 
 
 def test_a_malformed_line_rejects_its_file(spark):
@@ -48,7 +52,7 @@ def test_a_malformed_line_rejects_its_file(spark):
     try:
         validate_statement(lines, strict=True)
     except ValidationError as err:
-        assert len(err.report) == 5
+        assert err.report.count() == 5 and "5 rules" in str(err)
     else:
         raise AssertionError("strict validation should stop")
 

@@ -2,25 +2,26 @@ from centwise.operators.ledger import build_ledger, ledger_union, new_transactio
 
 from helpers import MASTER_DDL, STATEMENT_DDL, UPLOADS_DDL, at, day, rows
 
-# Five made-up statement rows, all in one "Current" account.
-A = ("01/01/2024", "-50.00", "Coles", "950.00")
-B = ("15/01/2024", "100.00", "Salary", "1050.00")
-C = ("01/02/2024", "-30.00", "Netflix", "1020.00")
-D = ("15/03/2024", "-80.00", "Rent", "940.00")
-E = ("01/04/2024", "-20.00", "Spotify", "920.00")
+# Lines of an invented cafe account: takings, two payments on one day, a refund and a fee.
+A = ("07/06/2023", "1284.35", "Card takings week 23", "4310.90")
+B = ("09/06/2023", "-212.08", "Mill & Sons flour", "4098.82")
+C = ("09/06/2023", "-61.50", "Window cleaner", "4037.32")
+D = ("12/06/2023", "18.75", "Refund returned crates", "4056.07")
+E = ("30/06/2023", "-4.99", "Account fee", "4051.08")
 
-CENTS = {"-50.00": -5000, "100.00": 10000, "-30.00": -3000, "-80.00": -8000, "-20.00": -2000}
-BAL = {"950.00": 95000, "1050.00": 105000, "1020.00": 102000, "940.00": 94000, "920.00": 92000}
+
+def _cents(text):
+    return int(text.replace(".", ""))
 
 
 def _master(spark, *stmt_rows):
     data = [
-        (i + 1, r[0], CENTS[r[1]], r[2], BAL[r[3]], "Everyday", "Current") for i, r in enumerate(stmt_rows)
+        (i + 1, r[0], _cents(r[1]), r[2], _cents(r[3]), "Cafe till", "business") for i, r in enumerate(stmt_rows)
     ]
     return spark.createDataFrame(data, MASTER_DDL)
 
 
-def _upload(spark, upload_id, *stmt_rows, hour=9, name="Everyday", kind="Current"):
+def _upload(spark, upload_id, *stmt_rows, hour=9, name="Cafe till", kind="business"):
     lines = spark.createDataFrame(
         [(upload_id, i + 1, *r) for i, r in enumerate(stmt_rows)], STATEMENT_DDL
     )
@@ -34,12 +35,12 @@ def _new(spark, master, lines, uploads):
 
 def test_partial_overlap_keeps_only_unseen(spark):
     lines, uploads = _upload(spark, 1, D, C)
-    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day("15/03/2024"), "Rent")]
+    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day(D[0]), D[2])]
 
 
 def test_no_overlap_keeps_everything(spark):
     lines, uploads = _upload(spark, 1, E)
-    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day("01/04/2024"), "Spotify")]
+    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day(E[0]), E[2])]
 
 
 def test_full_overlap_adds_nothing(spark):
@@ -48,7 +49,7 @@ def test_full_overlap_adds_nothing(spark):
 
 
 def test_type_and_case_count_in_the_match(spark):
-    lines, uploads = _upload(spark, 1, C, kind="current")
+    lines, uploads = _upload(spark, 1, C, kind="Business")
     assert len(_new(spark, _master(spark, A, B, C), lines, uploads)) == 1
 
 
@@ -74,7 +75,7 @@ def test_ledger_numbers_stored_then_uploads_in_batch_order(spark):
     l2, u2 = _upload(spark, 3, C, hour=10)
     book = build_ledger(master, u1.unionByName(u2), l1.unionByName(l2))
     got = [(r.entry_seq, r.description, r.upload_id) for r in book.orderBy("entry_seq").collect()]
-    assert got == [(1, "Coles", None), (2, "Salary", None), (3, "Netflix", 3), (4, "Rent", 5), (5, "Spotify", 5)]
+    assert got == [(1, A[2], None), (2, B[2], None), (3, C[2], 3), (4, D[2], 5), (5, E[2], 5)]
     union = ledger_union(master.selectExpr("to_date(date_text, 'dd/MM/yyyy') as txn_date", "*"), book.filter("upload_id is not null"))
     assert union.count() == 5
 

@@ -1,12 +1,14 @@
 import os
 import uuid
 
-from centwise.plans.ingest import IngestPaths, ingest_statements
-from centwise.session import work_dir
+from centwise.plans.ingest import IngestPaths, default_run_id, ingest_statements
+from centwise.session import fresh_folder, work_dir
 from centwise.sources.statements import read_statement_files
-from centwise.sources.stores import export_ledger_csv, read_ledger_csv
+from centwise.sources.stores import RegistryStore, export_ledger_csv, read_ledger_csv, write_run_partition
 from centwise.sources import tables as t
 
+from helpers import ACCOUNTS_DDL, at
+
 
 def _paths(spark):
     root = f"{work_dir(spark)}/test-{uuid.uuid4().hex}"
@@ -34,7 +36,11 @@ def test_repeated_and_resumed_ingest_add_nothing(spark, sf0001):
     later = ingest_statements(spark, *_inputs(spark, sf0001), paths, run_id="1-b")
     assert later.count() == n
     registry = spark.read.parquet(paths.registry)
-    assert sorted(r[0] for r in registry.select("snapshot").distinct().collect()) == ["1-a", "1-b"]
+    assert sorted(r[0] for r in registry.select("snapshot").distinct().collect()) == [
+        "0000000000-1-a",
+        "0000000001-1-a",
+        "0000000002-1-b",
+    ]
 
 
 def test_statement_csv_keeps_text_and_positions(spark, tmp_path):
@@ -96,3 +102,26 @@ def test_command_line_ingest_and_query(spark, sf0001):
     assert main(["query", "daily_income", "--inputs", sf0001, "--output", f"{root}/income"]) == 0
     assert spark.read.parquet(f"{root}/income").columns == ["txn_date", "income_cents", "income"]
     assert main(["query", "no_such_query", "--inputs", sf0001, "--output", f"{root}/x"]) == 2
+
+
+def test_runs_over_other_uploads_with_one_latest_time_have_other_ids(spark):
+    ddl = "upload_id bigint, uploaded_at timestamp_ntz"
+    one, two = (spark.createDataFrame([(i, at(9)), (i + 1, at(8))], ddl) for i in (1, 2))
+    assert default_run_id(one) != default_run_id(two)
+    assert default_run_id(one) == default_run_id(one.orderBy("uploaded_at"))
+
+
+def test_the_last_registry_written_counts_whatever_its_run_is_called(spark):
+    store = RegistryStore(spark, fresh_folder(spark, "registry"))
+    for run, name in (("2-new", "a"), ("1-old", "b")):
+        rows = [(name, "business", at(9), 1)]
+        store.write_snapshot(spark.createDataFrame(rows, ACCOUNTS_DDL), run)
+    assert [r.account_name for r in store.latest().collect()] == ["b"]
+
+
+def test_a_run_repeated_without_rows_leaves_none(spark):
+    path = fresh_folder(spark, "quarantine")
+    write_run_partition(spark.range(3), path, "1-a")
+    write_run_partition(spark.range(2), path, "1-b")
+    write_run_partition(spark.range(0), path, "1-a")
+    assert [r.run for r in spark.read.parquet(path).collect()] == ["1-b", "1-b"]
