@@ -1,9 +1,9 @@
 """Balances over the ledger: closing balances, net worth and filled grids.
 
 An *account* here is an ``account_name``; its type text is ignored. The
-closing balance of an account on a day is the balance of its row with the
-largest ``entry_seq`` that day, so a later upload wins a day even when its
-rows happened earlier.
+closing balance of an account on a day is the balance of its row that was
+appended last that day, so a later upload wins a day even when its rows
+happened earlier.
 
 Net worth avoids the date x account matrix: each account's closing
 balances become *changes* (balance minus the account's previous closing
@@ -20,13 +20,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.functions import to_units
+from centwise.session import work_dir
 
 
 def closing_balance(ledger: DataFrame) -> DataFrame:
-    """One row per account and day with rows: the day's last reported balance."""
-    return ledger.groupBy("txn_date", "account_name").agg(
-        F.max_by("balance_cents", "entry_seq").alias("balance_cents")
-    )
+    """One row per account and day with rows: the day's last reported balance.
+
+    A numbered ledger orders rows by ``entry_seq``. Without that column, the last
+    row of each upload is found first, then the last upload (see
+    ``operators.ledger.unnumbered_ledger``).
+    """
+    day = ["txn_date", "account_name"]
+    if "entry_seq" in ledger.columns:
+        return ledger.groupBy(*day).agg(F.max_by("balance_cents", "entry_seq").alias("balance_cents"))
+    per_upload = ledger.groupBy(*day, "uploaded_at", "upload_id").agg(F.max_by("balance_cents", "place").alias("balance_cents"))
+    latest = F.max_by("balance_cents", F.struct("uploaded_at", "upload_id"))
+    return per_upload.groupBy(*day).agg(latest.alias("balance_cents"))
+
+
+def _stored_closing(ledger: DataFrame) -> DataFrame:
+    """Closing balances, computed once for the several steps that read them."""
+    work_dir(ledger.sparkSession)
+    return closing_balance(ledger).checkpoint()
 
 
 def balance_changes(closing: DataFrame) -> DataFrame:
@@ -101,7 +116,11 @@ def calendar_balances(ledger: DataFrame) -> DataFrame:
     closing day (``sequence`` + ``explode``), so the output is produced
     directly, without any join between accounts and dates.
     """
-    spans = _spans(closing_balance(ledger), ledger_end(ledger))
+    return _every_day(_stored_closing(ledger))
+
+
+def _every_day(closing: DataFrame) -> DataFrame:
+    spans = _spans(closing, ledger_end(closing))
     return spans.select(
         "account_name",
         F.explode(F.sequence("txn_date", "_until")).alias("day"),
@@ -122,8 +141,9 @@ def balance_forward_fill(ledger: DataFrame) -> DataFrame:
     have ledger rows; the set of ledger days has at most one row per
     calendar day, so the semi join is a broadcast.
     """
-    days = ledger.select("txn_date").distinct()
-    return calendar_balances(ledger).join(F.broadcast(days), "txn_date", "left_semi")
+    closing = _stored_closing(ledger)
+    days = closing.select("txn_date").distinct()
+    return _every_day(closing).join(F.broadcast(days), "txn_date", "left_semi")
 
 
 def calendar_net_worth(ledger: DataFrame) -> DataFrame:

@@ -98,6 +98,17 @@ def daily_flow(rows: DataFrame, keys: list[str]) -> DataFrame:
     return _in_and_out(moving, [*keys, "txn_date"]).select(*keys, "txn_date", "income_cents", "expenses_cents")
 
 
+def daily_flow_by_group(ledger: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """``daily_flow`` per group of accounts (``groups``: account_name -> group).
+
+    Accounts are summed per day before the join, so a busy account brings one row a day to it.
+    """
+    per_account = daily_flow(ledger, ["account_name"]).join(groups, "account_name", "left")
+    return per_account.groupBy(group, "txn_date").agg(
+        F.sum("income_cents").alias("income_cents"), F.sum("expenses_cents").alias("expenses_cents")
+    )
+
+
 def rolling_expenses_30d(ledger: DataFrame) -> DataFrame:
     """Per account and day with rows: spending over the 30 days ending that day.
 
@@ -161,9 +172,12 @@ def spend_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def active_accounts_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct accounts per day (HyperLogLog++ sketch)."""
+def active_accounts_approx(ledger: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Rows and approximate distinct accounts per day.
+
+    The sketch lists the values of small days one by one, so their counts are exact.
+    """
     return ledger.groupBy("txn_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("account_name", rsd).alias("active_accounts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_name", log_registers)).alias("active_accounts"),
     )

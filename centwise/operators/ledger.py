@@ -127,16 +127,11 @@ def append_order() -> list:
     ]
 
 
-def build_ledger(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ledger L after ingesting every upload, numbered 1..N in append order.
-
-    Stored rows come first by ``file_row``; each upload's added rows follow in
-    batch order, oldest first within the file. The numbering is one range
-    partition over L (see ``operators.ordering.number_globally``).
-    """
+def _all_rows(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored rows (``_src`` 0) and the rows that every upload adds (``_src`` 1)."""
     stored = stored_rows(master)
     added = new_rows(stored.select(*TXN_KEY), tag_account(lines, uploads))
-    both = stored.select(
+    return stored.select(
         F.lit(0).alias("_src"),
         "file_row",
         F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
@@ -153,8 +148,30 @@ def build_ledger(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> Dat
             *TXN_KEY,
         )
     )
+
+
+def unnumbered_ledger(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ledger L without ``entry_seq``, for results that need no order over all of it.
+
+    Sums need none, and closing balances only order the rows of one account and
+    day: by ``uploaded_at`` and ``upload_id`` (null for stored rows, which come
+    first), then by ``place``. So filters and column pruning reach the inputs,
+    and the ledger is neither sorted nor written.
+    """
+    first, last = F.lit(-(1 << 62)), F.lit(1 << 62)
+    place = F.when(F.col("_src") == 0, F.coalesce("file_row", first)).otherwise(F.coalesce(-F.col("line_no"), last))
+    return _all_rows(master, uploads, lines).select(*TXN_KEY, "uploaded_at", "upload_id", place.alias("place"))
+
+
+def build_ledger(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ledger L after ingesting every upload, numbered 1..N in append order.
+
+    Stored rows come first by ``file_row``; each upload's added rows follow in
+    batch order, oldest first within the file. The numbering is one range
+    partition over L (see ``operators.ordering.number_globally``).
+    """
     order = [F.col("_src").asc(), F.col("file_row").asc(), *append_order()]
-    return number_globally(both, order, "entry_seq").select(
+    return number_globally(_all_rows(master, uploads, lines), order, "entry_seq").select(
         "entry_seq", *TXN_KEY, "upload_id", "line_no"
     )
 

@@ -2,8 +2,8 @@
 
 On one day, a debit and a credit of the same absolute amount in two
 accounts of one owner are a transfer. Within a group (owner, day, amount)
-the k-th debit pairs with the k-th credit, both counted by ``entry_seq``;
-this is an equi-join on (owner, day, amount, k), never all pairs of a group.
+the k-th debit pairs with the k-th credit, both counted by ``entry_seq``:
+one grouping by (owner, day, amount, k) brings the two together.
 """
 
 from __future__ import annotations
@@ -41,22 +41,20 @@ def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
         name="_k",
     )
     key = ["owner_id", "txn_date", "amount_cents", "_k"]
-    debits = numbered.filter("_debit").select(
-        *key, F.col("entry_seq").alias("debit_entry"), F.col("account_name").alias("from_account")
-    )
-    credits = numbered.filter(~F.col("_debit")).select(
-        *key, F.col("entry_seq").alias("credit_entry"), F.col("account_name").alias("to_account")
+    out, into = F.col("_debit"), ~F.col("_debit")
+    pairs = numbered.groupBy(*key).agg(
+        F.max(F.when(out, F.col("entry_seq"))).alias("debit_entry"),
+        F.max(F.when(into, F.col("entry_seq"))).alias("credit_entry"),
+        F.max(F.when(out, F.col("account_name"))).alias("from_account"),
+        F.max(F.when(into, F.col("account_name"))).alias("to_account"),
     )
     return (
-        debits.join(credits, key)
-        .filter(F.col("from_account") != F.col("to_account"))
+        pairs.filter(F.col("from_account") != F.col("to_account"))
         .select("owner_id", "txn_date", "amount_cents", "debit_entry", "credit_entry", "from_account", "to_account")
     )
 
 
 def without_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     """Ledger rows that are neither side of a transfer pair."""
-    sides = transfers.select(F.col("debit_entry").alias("entry_seq")).unionByName(
-        transfers.select(F.col("credit_entry").alias("entry_seq"))
-    )
+    sides = transfers.select(F.explode(F.array("debit_entry", "credit_entry")).alias("entry_seq"))
     return ledger.join(sides, "entry_seq", "left_anti")

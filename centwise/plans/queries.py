@@ -4,7 +4,7 @@ Each function takes a ``SparkSession`` and the folder holding the input
 parquet tables (``statement_lines``, ``uploads``, ``accounts``,
 ``master_record``, ``txn_labels``, ``categories``) and returns a lazy
 DataFrame. Queries over the ledger build it from the inputs with
-``operators.ledger.build_ledger``; the writing jobs put their tables under
+``operators.ledger``, numbered only where the order of all rows counts; the writing jobs put their tables under
 a fresh folder of the session's shared work folder.
 """
 
@@ -62,6 +62,11 @@ class Inputs:
     def ledger(self) -> DataFrame:
         return ledger.build_ledger(self.master, self.uploads, self.lines)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The ledger's rows without their global numbers."""
+        return ledger.unnumbered_ledger(self.master, self.uploads, self.lines)
+
     @cached_property
     def rejected(self) -> DataFrame:
         return cleaning.rejected_uploads(cleaning.parse_lines(self.lines))
@@ -197,7 +202,7 @@ def registry_after_ingest(spark: SparkSession, d: str) -> DataFrame:
 def upload_report(spark: SparkSession, d: str) -> DataFrame:
     """Per upload: status and how many lines were read, dropped, cleaned and added."""
     i = Inputs(spark, d)
-    return audits.upload_report(i.uploads, i.lines, i.ledger)
+    return audits.upload_report(i.uploads, i.lines, i.entries)
 
 
 def duplicate_uploads(spark: SparkSession, d: str) -> DataFrame:
@@ -343,49 +348,49 @@ def account_overview(spark: SparkSession, d: str) -> DataFrame:
 def closing_balance(spark: SparkSession, d: str) -> DataFrame:
     """Each account's last reported balance on each day it has rows."""
     i = Inputs(spark, d)
-    return balances.closing_balance(i.ledger)
+    return balances.closing_balance(i.entries)
 
 
 def net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Daily net worth on every day with transactions."""
     i = Inputs(spark, d)
-    return balances.net_worth(i.ledger)
+    return balances.net_worth(i.entries)
 
 
 def balance_forward_fill(spark: SparkSession, d: str) -> DataFrame:
     """Every account's carried balance on every ledger day after its first."""
     i = Inputs(spark, d)
-    return balances.balance_forward_fill(i.ledger)
+    return balances.balance_forward_fill(i.entries)
 
 
 def calendar_balances(spark: SparkSession, d: str) -> DataFrame:
     """Every account's balance on every calendar day to the ledger's end."""
     i = Inputs(spark, d)
-    return balances.calendar_balances(i.ledger)
+    return balances.calendar_balances(i.entries)
 
 
 def calendar_net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Net worth on every calendar day."""
     i = Inputs(spark, d)
-    return balances.calendar_net_worth(i.ledger)
+    return balances.calendar_net_worth(i.entries)
 
 
 def month_end_net_worth(spark: SparkSession, d: str) -> DataFrame:
     """Net worth at each month's last ledger day and its monthly change."""
     i = Inputs(spark, d)
-    return balances.month_end_net_worth(i.ledger)
+    return balances.month_end_net_worth(i.entries)
 
 
 def net_worth_by_owner(spark: SparkSession, d: str) -> DataFrame:
     """Daily net worth per customer."""
     i = Inputs(spark, d)
-    return balances.net_worth_by_group(i.ledger, i.owners, "owner_id")
+    return balances.net_worth_by_group(i.entries, i.owners, "owner_id")
 
 
 def series_labels(spark: SparkSession, d: str) -> DataFrame:
     """Net-worth dates and values labelled as the charts show them."""
     i = Inputs(spark, d)
-    worth = balances.net_worth(i.ledger)
+    worth = balances.net_worth(i.entries)
     return worth.select(
         "txn_date",
         month_label(F.col("txn_date")).alias("month_label"),
@@ -397,14 +402,14 @@ def series_labels(spark: SparkSession, d: str) -> DataFrame:
 def balance_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Straight-line forecast of each account's closing balance."""
     i = Inputs(spark, d)
-    closing = balances.closing_balance(i.ledger)
+    closing = balances.closing_balance(i.entries)
     return forecast.linear_forecast(closing, ["account_name"], "balance_cents")
 
 
 def net_worth_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Straight-line forecast of total net worth."""
     i = Inputs(spark, d)
-    worth = balances.net_worth(i.ledger)
+    worth = balances.net_worth(i.entries)
     return forecast.linear_forecast(worth, [], "net_worth_cents")
 
 
@@ -414,37 +419,37 @@ def net_worth_forecast(spark: SparkSession, d: str) -> DataFrame:
 def account_daily_flow(spark: SparkSession, d: str) -> DataFrame:
     """Net amount and rows per account and day."""
     i = Inputs(spark, d)
-    return flows.account_daily_flow(i.ledger)
+    return flows.account_daily_flow(i.entries)
 
 
 def sum_across_accounts(spark: SparkSession, d: str) -> DataFrame:
     """Daily total of the per-account flows."""
     i = Inputs(spark, d)
-    return flows.sum_across_accounts(flows.account_daily_flow(i.ledger))
+    return flows.sum_across_accounts(flows.account_daily_flow(i.entries))
 
 
 def daily_expenses(spark: SparkSession, d: str) -> DataFrame:
     """Money spent per day across all accounts."""
     i = Inputs(spark, d)
-    return flows.daily_expenses(i.ledger)
+    return flows.daily_expenses(i.entries)
 
 
 def daily_income(spark: SparkSession, d: str) -> DataFrame:
     """Money received per day across all accounts."""
     i = Inputs(spark, d)
-    return flows.daily_income(i.ledger)
+    return flows.daily_income(i.entries)
 
 
 def monthly_cashflow(spark: SparkSession, d: str) -> DataFrame:
     """Money in, out and net per account and month."""
     i = Inputs(spark, d)
-    return flows.monthly_cashflow(i.ledger)
+    return flows.monthly_cashflow(i.entries)
 
 
 def rolling_expenses_30d(spark: SparkSession, d: str) -> DataFrame:
     """Each account's spending over the 30 days ending on each of its days."""
     i = Inputs(spark, d)
-    return flows.rolling_expenses_30d(i.ledger)
+    return flows.rolling_expenses_30d(i.entries)
 
 
 def top_expenses(spark: SparkSession, d: str) -> DataFrame:
@@ -456,20 +461,19 @@ def top_expenses(spark: SparkSession, d: str) -> DataFrame:
 def spend_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate median and 90th percentile expense per month."""
     i = Inputs(spark, d)
-    return flows.spend_quantiles(i.ledger)
+    return flows.spend_quantiles(i.entries)
 
 
 def active_accounts_approx(spark: SparkSession, d: str) -> DataFrame:
     """Rows and approximate distinct active accounts per day."""
     i = Inputs(spark, d)
-    return flows.active_accounts_approx(i.ledger)
+    return flows.active_accounts_approx(i.entries)
 
 
 def owner_daily_flow(spark: SparkSession, d: str) -> DataFrame:
     """Daily income and spending per customer."""
     i = Inputs(spark, d)
-    rows = i.ledger.join(i.owners, "account_name", "left")
-    return flows.daily_flow(rows, ["owner_id"])
+    return flows.daily_flow_by_group(i.entries, i.owners, "owner_id")
 
 
 def _transfers(i: Inputs) -> DataFrame:
@@ -519,7 +523,8 @@ def check_headers(spark: SparkSession, d: str) -> DataFrame:
 
 def _trained(i: Inputs):
     path = fresh_folder(i.spark, "categoriser")
-    result = categories.train_categoriser(i.labels, i.lines, path)
+    known = t.categories(i.spark, i.folder).select("category")
+    result = categories.train_categoriser(i.labels.join(known, "category", "left_semi"), i.lines, path)
     return result, path
 
 

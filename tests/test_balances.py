@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from centwise.operators import balances, flows
+from centwise.plans import queries
 
 from helpers import LEDGER_DDL
 
@@ -80,3 +81,11 @@ def test_balance_breaks_across_blocks_and_days(spark):
         balance = reported
     breaks = audits.balance_breaks(_ledger(spark, data)).orderBy("entry_seq").collect()
     assert [(r.entry_seq, r.gap_cents) for r in breaks] == [(4097, 7), (5001, 7)]
+
+
+def test_closing_balances_need_no_numbered_ledger(spark, sf001):
+    inputs = queries.Inputs(spark, sf001)
+    numbered, plain = balances.closing_balance(inputs.ledger), balances.closing_balance(inputs.entries)
+    assert "entry_seq" not in inputs.entries.columns
+    assert numbered.count() == plain.count() > 0
+    assert numbered.exceptAll(plain).isEmpty()
