@@ -16,7 +16,9 @@ one earlier match removes every copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.functions import parse_day_first
@@ -67,34 +69,15 @@ def tag_account(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     return rows.join(account_uploads(uploads), "upload_id")
 
 
-def _earliest_holder(seen: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per six values held by some candidate and by no seen row: the earliest upload.
+def _batch_rank() -> Column:
+    """One number that orders uploads by ``uploaded_at`` (null first), then ``upload_id``.
 
-    ``seen`` rows sort before every upload, so a value set already in the
-    ledger has no winner. ``min`` of a struct is combined map-side, so a
-    value set repeated very many times collapses before the shuffle.
+    A fixed-width value lets the minimum run as a hash aggregate; a struct
+    would sort all rows on the six ledger values.
     """
-    marks = seen.select(
-        *TXN_KEY,
-        F.struct(
-            F.lit(0).alias("src"),
-            F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
-            F.lit(None).cast("bigint").alias("upload_id"),
-        ).alias("_first"),
-    ).unionByName(
-        candidates.select(
-            *TXN_KEY,
-            F.struct(
-                F.lit(1).alias("src"),
-                F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"),
-                F.col("upload_id"),
-            ).alias("_first"),
-        )
-    )
-    first = marks.groupBy(*TXN_KEY).agg(F.min("_first").alias("_first"))
-    return first.filter(F.col("_first.src") == 1).select(
-        *TXN_KEY, F.col("_first.upload_id").alias("_winner")
-    )
+    micros = F.unix_micros(F.col("uploaded_at").cast("timestamp"))
+    time = F.coalesce(micros, F.lit(-(10**17))).cast("decimal(18,0)")
+    return (time * F.lit(Decimal(2 * 10**19)) + F.col("upload_id")).cast("decimal(38,0)")
 
 
 def new_rows(seen: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -102,13 +85,18 @@ def new_rows(seen: DataFrame, candidates: DataFrame) -> DataFrame:
 
     ``seen`` has the six ledger columns; ``candidates`` are tagged clean rows
     with ``upload_id`` and ``uploaded_at``. Values compare exactly (case and
-    spaces count); nulls compare equal.
+    spaces count); nulls compare equal. Seen rows rank before every upload, so
+    values already in the ledger have no winner. The minimum is combined
+    map-side: values repeated very many times collapse before the shuffle.
     """
-    winners = _earliest_holder(seen, candidates).alias("w")
-    c = candidates.alias("c")
+    before_all = F.lit(Decimal(-(10**37))).cast("decimal(38,0)")
+    ranked = candidates.withColumn("_rank", _batch_rank())
+    marks = seen.select(*TXN_KEY, before_all.alias("_rank")).unionByName(ranked.select(*TXN_KEY, "_rank"))
+    winners = marks.groupBy(*TXN_KEY).agg(F.min("_rank").alias("_rank")).where(F.col("_rank") > before_all).alias("w")
+    c = ranked.alias("c")
     condition = [F.col(f"c.{k}").eqNullSafe(F.col(f"w.{k}")) for k in TXN_KEY]
-    condition.append(F.col("c.upload_id") == F.col("w._winner"))
-    return c.join(winners, condition, "left_semi")
+    condition.append(F.col("c._rank") == F.col("w._rank"))
+    return c.join(winners, condition, "left_semi").drop("_rank")
 
 
 def new_transactions(master: DataFrame, uploads: DataFrame, lines: DataFrame) -> DataFrame:

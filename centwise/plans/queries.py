@@ -545,11 +545,10 @@ def _categorised(i: Inputs) -> DataFrame:
 def categorise_transactions(spark: SparkSession, d: str) -> DataFrame:
     """Category, confidence and status of every ledger row, written beside the ledger."""
     i = Inputs(spark, d)
-    path = fresh_folder(spark, "categorised")
-    _categorised(i).write.mode("overwrite").parquet(f"{path}/categories")
-    written = spark.read.parquet(f"{path}/categories")
-    categories.review_list(written, i.ledger).write.mode("overwrite").parquet(f"{path}/review")
-    return written
+    _, model = _trained(i)
+    book = fresh_folder(spark, "book")
+    i.ledger.write.parquet(f"{book}/ledger")
+    return categories.categorise_ledger(spark, PipelineModel.load(model), f"{book}/ledger", book)
 
 
 def category_series(spark: SparkSession, d: str) -> DataFrame:

@@ -7,6 +7,7 @@ prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_if_any(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The parquet table ``name`` of ``tables_dir``, or None where there is none."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw statement lines: upload_id, line_no and four text fields."""
     return read_table(spark, tables_dir, "statement_lines")
@@ -39,10 +50,19 @@ def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp_ntz"))
 
 
+def _registry(df: DataFrame) -> DataFrame:
+    return df.withColumn("last_updated", F.col("last_updated").cast("timestamp_ntz"))
+
+
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account registry as stored."""
-    df = read_table(spark, tables_dir, "accounts")
-    return df.withColumn("last_updated", F.col("last_updated").cast("timestamp_ntz"))
+    return _registry(read_table(spark, tables_dir, "accounts"))
+
+
+def accounts_if_any(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """The account registry, or None before the first account."""
+    df = table_if_any(spark, tables_dir, "accounts")
+    return None if df is None else _registry(df)
 
 
 def master_record(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 import os
 import uuid
 
+import pytest
+
 from centwise.plans.ingest import IngestPaths, default_run_id, ingest_statements
 from centwise.session import fresh_folder, work_dir
-from centwise.sources.statements import read_statement_files
-from centwise.sources.stores import RegistryStore, export_ledger_csv, read_ledger_csv, write_run_partition
+from centwise.sources.statements import read_statement_files, read_uploaded_files
+from centwise.sources.stores import RegistryStore, export_ledger_csv, read_ledger_csv, read_master_csv, write_run_partition
 from centwise.sources import tables as t
 
-from helpers import ACCOUNTS_DDL, at
+from helpers import ACCOUNTS_DDL, STATEMENT_DDL, UPLOADS_DDL, at
 
 
 def _paths(spark):
@@ -125,3 +127,47 @@ def test_a_run_repeated_without_rows_leaves_none(spark):
     write_run_partition(spark.range(2), path, "1-b")
     write_run_partition(spark.range(0), path, "1-a")
     assert [r.run for r in spark.read.parquet(path).collect()] == ["1-b", "1-b"]
+
+
+def test_repeating_an_older_run_keeps_its_numbers(spark):
+    # Made-up uploads: each line is text as a bank exports it.
+    def run(upload, hour, texts):
+        uploads = spark.createDataFrame([(upload, "a.csv", "Main", "current", 1, at(hour))], UPLOADS_DDL)
+        lines = [(upload, i + 1, "01/02/2024", "5", text, "9") for i, text in enumerate(texts)]
+        return ingest_statements(
+            spark, None, uploads, spark.createDataFrame(lines, STATEMENT_DDL), None, paths, run_id=f"1-{upload}"
+        )
+
+    paths = _paths(spark)
+    run(1, 8, ["b", "a"])
+    run(2, 9, ["c"])
+    assert {r.description: r.entry_seq for r in run(1, 8, ["b", "a"]).collect()} == {"a": 1, "b": 2, "c": 3}
+    # The file was mended: its further row goes to the end.
+    assert sorted(r.entry_seq for r in run(1, 8, ["d", "b", "a"]).collect()) == [1, 2, 3, 4]
+    assert [r.account_name for r in RegistryStore(spark, paths.registry).latest().collect()] == ["Main"]
+
+
+def test_ingest_of_csv_files_into_a_ledger_begun_from_csv(spark, tmp_path):
+    # Made-up exports; two customers use one file name.
+    folder = tmp_path / "bank exports+"
+    for owner, text in (("1", "02/01/2024,-5.00,Bread,95.00\n01/01/2024,100,Pay,100\n"), ("2", "03/01/2024,-1.50,Tea,8.50\n")):
+        (folder / owner).mkdir(parents=True)
+        (folder / owner / "my file.csv").write_text(text, encoding="utf-8")
+    (folder / "unlisted.csv").write_text("03/01/2024,-1.50,Other,8.50\n", encoding="utf-8")
+    files = spark.createDataFrame([("1/my file.csv", 1), ("2/my file.csv", 2)], "file_path string, upload_id bigint")
+    lines = read_uploaded_files(spark, str(folder), files)
+    assert sorted((r.upload_id, r.line_no, r.description) for r in lines.collect()) == [(1, 1, "Bread"), (1, 2, "Pay"), (2, 1, "Tea")]
+
+    old = tmp_path / "ledger.csv"
+    head = "Date,Amount,Desc,Balance,Account Name,Account Type\n"
+    old.write_text(head + "01/01/2024,10000,Pay,10000,Main,current\n", encoding="utf-8")
+    uploads = spark.createDataFrame(
+        [(1, "my file.csv", "Main", "current", 1, at(8)), (2, "my file.csv", "Other", "current", 2, at(9))], UPLOADS_DDL
+    )
+    book = ingest_statements(spark, read_master_csv(spark, str(old)), uploads, lines, None, _paths(spark))
+    got = [(r.description, r.amount_cents, r.upload_id) for r in book.orderBy("entry_seq").collect()]
+    assert got == [("Pay", 10000, None), ("Bread", -500, 1), ("Tea", -150, 2)]
+
+    old.write_text(head.replace("Desc", "Note") + "01/01/2024,1,Pay,1,Main,current\n", encoding="utf-8")
+    with pytest.raises(Exception, match="header"):
+        read_master_csv(spark, str(old)).collect()
