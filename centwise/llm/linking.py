@@ -1,7 +1,7 @@
 """Connected groups of near-equal items, found without comparing all pairs of a large group.
 
 Candidates share a key. A key's items are compared with a few of them, the hubs,
-first; what the hubs link becomes one component, and later rounds with eight
+first; what the hubs link becomes one component, and later rounds with 32
 times the hubs compare only items of different components. When no key has both
 untried pairs and more than one component left, the components are exactly those
 of all links between items that share a key.
@@ -90,5 +90,5 @@ def connect(members: DataFrame, check: Callable[[DataFrame], DataFrame], hubs: i
         found = written(check(pairs).select("a", "b"), "found")
         links = found if links is None else links.union(found)
         labels = components(links)
-        tried, hubs = hubs, hubs * 8
+        tried, hubs = hubs, hubs * 32
     return labels if labels is not None else rows.select("node", F.col("node").alias("component")).limit(0)
