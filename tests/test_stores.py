@@ -171,3 +171,16 @@ def test_ingest_of_csv_files_into_a_ledger_begun_from_csv(spark, tmp_path):
     old.write_text(head.replace("Desc", "Note") + "01/01/2024,1,Pay,1,Main,current\n", encoding="utf-8")
     with pytest.raises(Exception, match="header"):
         read_master_csv(spark, str(old)).collect()
+
+
+def test_command_line_cleans_csv_files(spark, tmp_path):
+    from centwise.__main__ import main
+
+    # Made-up exports: one good file, one that its date rejects.
+    (tmp_path / "bank").mkdir()
+    (tmp_path / "bank" / "good.csv").write_text("02/01/2024,-5.00,Bread,95.00\n", encoding="utf-8")
+    (tmp_path / "bank" / "bad.csv").write_text("31/02/2024,-5.00,Bread,95.00\n", encoding="utf-8")
+    (tmp_path / "files.csv").write_text("file_path,upload_id\ngood.csv,1\nbad.csv,2\n", encoding="utf-8")
+    args = ["--statements", str(tmp_path / "bank"), "--files", str(tmp_path / "files.csv")]
+    assert main(["clean", *args, "--quarantine", str(tmp_path / "q"), "--output", str(tmp_path / "rows")]) == 0
+    assert [(r.upload_id, r.amount_cents) for r in spark.read.parquet(str(tmp_path / "rows")).collect()] == [(1, -500)]
