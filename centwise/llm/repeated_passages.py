@@ -10,6 +10,10 @@ two steps, and text seen before is never compared byte by byte:
 * the dictionary: among first phrases that share a trigger but differ, strings
   are ordered by content digest and place, and all but the first are repeats.
 
+A passage that stands in many documents gives one trigger a differing phrase in
+each. Such a trigger is never gathered: tasks settle their own repeats first, pass
+on a few of its phrases, and deal its strings by their digests.
+
 Equality is by 64-bit digests.
 """
 
@@ -27,7 +31,10 @@ TRIGGER = 32
 #: Text bytes whose phrases one task gathers.
 SHARE = 16 << 20
 _PLACE = np.uint64((1 << 22) - 1)
-RUN = "at bigint, tie bigint, first bigint, last bigint, key bigint"
+#: A trigger with this many differing phrases has its strings dealt by digest.
+FEW = 64
+RUN = "at bigint, tie bigint, first bigint, last bigint"
+STRING = ("at", "tie", "first", "whole")
 
 
 def _digest(total: np.ndarray, down: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -75,6 +82,34 @@ def _repeats(content: list[np.ndarray], place: list[np.ndarray]) -> tuple[np.nda
     return order, new, later
 
 
+def _joined(r: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Runs ``at, tie, first, last`` in corpus order, those that touch made one."""
+    order = np.lexsort([r["first"], r["tie"], r["at"]])
+    at, tie, first, last = (r[n][order] for n in ("at", "tie", "first", "last"))
+    new = np.ones(len(order), bool)
+    new[1:] = (at[1:] != at[:-1]) | (tie[1:] != tie[:-1]) | (first[1:] > last[:-1] + 1)
+    return {"at": at[new], "tie": tie[new], "first": first[new], "last": last[np.roll(new, -1)]}
+
+
+def _strings(pieces: pd.DataFrame, length: int) -> dict[str, np.ndarray]:
+    """Place and digest of every ``length``-byte string of the pieces ``at, tie, first, data``."""
+    size = pieces["data"].map(len).to_numpy(np.int64)
+    total, down = running_hash(np.frombuffer(b"".join(pieces["data"]), np.uint8).astype(np.int64))
+    count = size - length + 1
+    owner = np.repeat(np.arange(len(pieces)), count)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    start = (np.cumsum(size) - size)[owner] + inside
+    at, tie, first = (pieces[n].to_numpy(np.int64)[owner] for n in ("at", "tie", "first"))
+    return {"at": at, "tie": tie, "first": first + inside, "whole": _digest(total, down, start, start + length)}
+
+
+def _repeated_strings(r: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Runs of the strings that also start at an earlier place."""
+    order, _, later = _repeats([r["whole"]], [r["at"], r["tie"], r["first"]])
+    again = {n: r[n][order[later]] for n in ("at", "tie", "first")}
+    return _joined(again | {"last": again["first"]})
+
+
 def _pack(columns: dict[str, np.ndarray]) -> dict[str, bytes]:
     """Columns as bytes; places as differences, which compress well."""
     return {n: (c if n in ("key", "whole") else np.diff(c, prepend=0)).tobytes() for n, c in columns.items()}
@@ -83,7 +118,15 @@ def _pack(columns: dict[str, np.ndarray]) -> dict[str, bytes]:
 def _unpack(rows: pd.DataFrame, names: tuple[str, ...]) -> dict[str, np.ndarray]:
     kinds = {"key": np.uint64, "whole": np.uint64}
     read = {n: [np.frombuffer(x, kinds.get(n, np.int64)) for x in rows[n]] for n in names}
-    return {n: np.concatenate(v if n in kinds else [np.cumsum(x) for x in v]) for n, v in read.items()}
+    none = {n: np.zeros(0, kinds.get(n, np.int64)) for n in names}
+    return {n: np.concatenate([none[n], *(v if n in kinds else map(np.cumsum, v))]) for n, v in read.items()}
+
+
+def _dealt(columns: dict[str, np.ndarray], share: np.ndarray) -> list[dict]:
+    """One packed row for each share that has any."""
+    order = np.argsort(share, kind="stable")
+    cuts = np.flatnonzero(np.diff(share[order], prepend=-1))
+    return [{"share": int(share[o[0]])} | _pack({n: c[o] for n, c in columns.items()}) for o in np.split(order, cuts)[1:]]
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -93,7 +136,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     shares = max(1, -(-size // SHARE))
-    names = ("at", "tie", "first", "last", "key", "whole")
+    place, names = ("at", "tie", "first", "last"), ("at", "tie", "first", "last", "key", "whole")
 
     def parse(batches):
         held: list[dict[str, np.ndarray]] = []
@@ -101,11 +144,18 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
         def packed() -> pd.DataFrame:
             rows = {n: np.concatenate([h[n] for h in held]) for n in names}
-            share = (rows["key"] % np.uint64(shares)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            cuts = np.searchsorted(share[order], np.arange(shares + 1))
-            parts = [(s, order[cuts[s] : cuts[s + 1]]) for s in range(shares) if cuts[s] < cuts[s + 1]]
-            return pd.DataFrame([{"share": s} | _pack({n: c[o] for n, c in rows.items()}) for s, o in parts])
+            order, new, later = _repeats([rows["key"], rows["whole"]], [rows["at"], rows["tie"], rows["first"]])
+            known = _joined({n: rows[n][order[later]] for n in place})
+            one = order[new]
+            _, begin, group = np.unique(rows["key"][one], return_index=True, return_inverse=True)
+            by = rows["key"].copy()
+            extra = one[np.arange(len(one)) - begin[group] >= FEW]
+            by[extra] = rows["whole"][extra]
+            one.sort()
+            out = _dealt({n: c[one] for n, c in rows.items()}, (by[one] % np.uint64(shares)).astype(np.int64))
+            if len(known["at"]):
+                out.append({"share": int(rows["key"][0] % np.uint64(shares)), "key": None, "whole": None} | _pack(known))
+            return pd.DataFrame(out, columns=["share", *names])
 
         for batch in batches:
             for at, tie, data in zip(batch["at"], batch["tie"], batch["data"]):
@@ -120,67 +170,78 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             yield packed()
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        r = _unpack(rows, names)
-        order = np.argsort(r["key"], kind="stable")
-        same = r["key"][order][1:] == r["key"][order][:-1]
-        shared = order[np.append(same, False) | np.insert(same, 0, False)]
+        own, known = np.uint64(rows["share"].iloc[0]), rows["key"].isna()
+        r = _unpack(rows[~known], names)
+        _, group, count = np.unique(r["key"], return_inverse=True, return_counts=True)
+        shared = (count[group] > 1) | (r["key"] % np.uint64(shares) != own)
         r = {n: c[shared] for n, c in r.items()}
         order, new, later = _repeats([r["key"], r["whole"]], [r["at"], r["tie"], r["first"]])
         r = {n: c[order] for n, c in r.items()}
-        group = np.cumsum(np.diff(r["key"], prepend=r["key"][:1] + np.uint64(1)) != 0) - 1 if len(order) else order
-        kinds = np.bincount(group, weights=new) if len(order) else order
-        open_ = ~later & (kinds[group] > 1) if len(order) else later
-        out = pd.DataFrame({n: r[n] for n in ("at", "tie", "first", "last")})
-        out["key"] = pd.array(r["key"].view(np.int64), "Int64")
+        _, group = np.unique(r["key"], return_inverse=True)
+        kinds = np.bincount(group, weights=new)[group]
+        many = (kinds >= FEW) | (r["key"] % np.uint64(shares) != own)  # here by content, as its trigger had FEW already
+        out = pd.DataFrame({n: r[n] for n in place} | {"key": pd.array(r["key"].view(np.int64), "Int64"), "many": many})
         out.loc[later, "key"] = pd.NA
-        return out[later | open_]
+        done = pd.DataFrame(_unpack(rows[known], place))
+        done = done.assign(key=pd.array([pd.NA] * len(done), "Int64"), many=False)
+        return pd.concat([out[later | (new & (many | (kinds > 1)))], done])
 
     packed = ", ".join(["share bigint", *[f"{n} binary" for n in names]])
-    runs = written(docs.mapInPandas(parse, packed).groupBy("share").applyInPandas(settle, RUN), "phrases")
+    settled = docs.mapInPandas(parse, packed).groupBy("share").applyInPandas(settle, f"{RUN}, key bigint, many boolean")
+    runs = written(settled, "phrases")
 
-    first = runs.where("key is not null").groupBy("at", "tie").agg(F.collect_list(F.struct("first", "last", "key")).alias("open"))
+    opened = F.sort_array(F.collect_list(F.struct("first", "last", "key", "many"))).alias("open")
+    first = runs.where("key is not null").groupBy("at", "tie").agg(opened)
+    columns = ["kind", "share", "key", "at", "tie", "first", "last", "data"]
 
     def cut(batches):
+        """Pieces of text by trigger; strings of frequent triggers by digest, and runs of those settled here."""
+        held: list[tuple] = []
+
+        def deal() -> pd.DataFrame:
+            r = _strings(pd.DataFrame(held, columns=columns), length)
+            order, new, later = _repeats([r["whole"]], [r["at"], r["tie"], r["first"]])
+            again = {n: c[order[later]] for n, c in r.items()}
+            known = pd.DataFrame(_joined(again | {"last": again["first"]}))
+            known = known.assign(kind="run", share=np.arange(len(known)) % shares, key=0, data=None)
+            one = np.sort(order[new])
+            parts = _dealt({n: c[one] for n, c in r.items()}, (r["whole"][one] % np.uint64(shares)).astype(np.int64))
+            rows = [("strings", p["share"], 0, 0, 0, 0, 0, b"".join(p[n] for n in STRING)) for p in parts]
+            return pd.concat([pd.DataFrame(rows, columns=columns), known[columns]])
+
         for batch in batches:
-            rows = [
-                (r["key"] % shares, r["key"], at, tie, r["first"], data[r["first"] : r["last"] + length])
-                for at, tie, data, found in zip(batch["at"], batch["tie"], batch["data"], batch["open"])
-                for r in found
-            ]
-            yield pd.DataFrame(rows, columns=["share", "key", "at", "tie", "first", "data"])
+            rows = []
+            for at, tie, data, found in zip(batch["at"], batch["tie"], batch["data"], batch["open"]):
+                for r in found:
+                    piece = data[r["first"] : r["last"] + length]
+                    row = ("piece", r["key"] % shares, r["key"], at, tie, r["first"], r["last"], piece)
+                    (held if r["many"] else rows).append(row)
+                    if len(held) * 2 * length > BLOCK:
+                        yield deal()
+                        held = []
+            yield pd.DataFrame(rows, columns=columns)
+        if held:
+            yield deal()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("key", ignore_index=True)
-        sizes = rows["data"].map(len).to_numpy()
+        dealt = [np.frombuffer(x, np.int64).reshape(len(STRING), -1) for x in rows["data"][rows["kind"] == "strings"]]
+        dealt = pd.DataFrame([dict(zip(STRING, map(bytes, x))) for x in dealt], columns=STRING)
+        out = [rows.loc[rows["kind"] == "run", list(place)], pd.DataFrame(_repeated_strings(_unpack(dealt, STRING)))]
+        rows = rows[rows["kind"] == "piece"].sort_values("key", ignore_index=True)
         jumps = np.flatnonzero(np.diff(rows["key"].to_numpy())) + 1  # a step ends between triggers
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(rows["data"].map(len).to_numpy(np.int64))
         steps, last = [0], 0
         for j in jumps:
             if ends[j - 1] - last > BLOCK:
                 steps.append(int(j))
                 last = ends[j - 1]
-        out = [pd.DataFrame({n: np.zeros(0, np.int64) for n in ("at", "tie", "first", "last")})]
         for a, b in zip(steps, [*steps[1:], len(rows)]):
-            part, size = rows.iloc[a:b], sizes[a:b]
-            total, down = running_hash(np.frombuffer(b"".join(part["data"]), np.uint8).astype(np.int64))
-            count = size - length + 1
-            owner = np.repeat(np.arange(len(part)), count)
-            inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            start = (np.cumsum(size) - size)[owner] + inside
-            at, tie, first = (part[n].to_numpy()[owner] for n in ("at", "tie", "first"))
-            order, _, later = _repeats([_digest(total, down, start, start + length)], [at, tie, first + inside])
-            hit = np.sort(order[later])
-            new = np.append(True, (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)) if len(hit) else hit.astype(bool)
-            begin, end = hit[new], hit[np.append(new[1:], True)] if len(hit) else hit
-            places = first + inside
-            out.append(pd.DataFrame({"at": at[begin], "tie": tie[begin], "first": places[begin], "last": places[end]}))
+            out.append(pd.DataFrame(_repeated_strings(_strings(rows.iloc[a:b], length))))
         return pd.concat(out)
 
-    pieces = docs.join(first, ["at", "tie"]).mapInPandas(
-        cut, "share bigint, key bigint, at bigint, tie bigint, first bigint, data binary"
-    )
-    more = pieces.groupBy("share").applyInPandas(compare, "at bigint, tie bigint, first bigint, last bigint")
-    return runs.where("key is null").drop("key").union(more)
+    pieces = docs.join(first, ["at", "tie"]).mapInPandas(cut, f"kind string, share bigint, key bigint, {RUN}, data binary")
+    more = pieces.groupBy("share").applyInPandas(compare, RUN)
+    return runs.where("key is null").drop("key", "many").union(more)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

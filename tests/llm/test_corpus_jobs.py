@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from centwise.llm import chat, mixing, neighbours, quality, sharding
+from centwise.llm import chat, mixing, neighbours, quality, repeated_passages, sharding
 from centwise.llm.decontamination import find_benchmark_text, remove_benchmark_text
 from centwise.llm.fuzzy_lines import drop_similar_lines
 from centwise.llm.jaccard_join import jaccard_components, keep_one_of_each
@@ -116,9 +117,9 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert jaccard_components(empty).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+def repeats_brute(rows):
     seen, want = set(), {}
-    for i, text in sorted(docs.where("doc_id is not null").select("doc_id", "text").distinct().collect()):
+    for i, text in sorted(rows):
         data = (text or "").encode()
         drop = [False] * len(data)
         for k in range(len(data) - 99):
@@ -127,11 +128,39 @@ def test_repeated_passages_equal_brute_force(docs, empty):
             seen.add(data[k : k + 100])
         spans = sum(d and (k == 0 or not drop[k - 1]) for k, d in enumerate(drop))
         want[i] = (len(data), sum(drop), spans, bytes(b for b, d in zip(data, drop) if not d))
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs, empty):
+    want = repeats_brute(docs.where("doc_id is not null").select("doc_id", "text").distinct().collect())
     for r in remove_repeats(docs).where("doc_id is not null").collect():
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]]
     assert remove_repeats(empty).count() == 0
 
 
+def test_no_task_gathers_a_passage_of_many_documents(spark, monkeypatch):
+    rng = random.Random(8)  # made-up texts around one passage
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = prose(300)
+    rows = [(i, prose(rng.randint(90, 200)) + passage[rng.randint(0, 9) :] + prose(150)) for i in range(3000)]
+    gather = GroupedData.applyInPandas
+
+    def watched(grouped, func, schema):
+        def checked(group):
+            held = int(group.memory_usage(deep=True).sum())
+            assert held < 250_000, f"{held} bytes in one group"
+            return func(group)
+
+        return gather(grouped, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", watched)
+    monkeypatch.setattr(repeated_passages, "SHARE", 1 << 15)
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    want = repeats_brute(rows)
+    for r in remove_repeats(table).collect():
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]]
+
+
 def test_one_of_similar_lines_stays(spark, empty):
     line = "The quick brown fox jumps over the lazy dog near the quiet river bank"  # made up
     rows = [(1, f"{line} today.\nfirst"), (2, f"second\n{line} today!\n\nfirst"), (3, None), (4, ""), (4, ""), (None, line)]
