@@ -4,7 +4,8 @@ A bounded sample of the vectors is linked to its nearest neighbours. The graph i
 cut into equal parts that keep neighbours together, and a softmax classifier
 learns which part a vector belongs to. Every vector is stored in its most
 probable part; a query is compared with all vectors of its several most probable
-parts, as many as reach the wanted recall on the sample.
+parts, as many as reach the wanted recall on the sample, and more where these hold
+too few vectors.
 """
 
 from __future__ import annotations
@@ -116,6 +117,7 @@ def search(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest other vectors found, nearest first.
 
+    A query gets fewer than ``k`` rows only if the table has fewer other vectors.
     Both tables have ``vec_id, embedding`` as ``usable_vectors`` returns them.
     At most about ``sample`` vectors, chosen by a hash of their id, fit the
     partitions. ``score`` is the Euclidean distance in double precision, ties
@@ -138,15 +140,25 @@ def search(
     def home(vectors: pd.Series) -> pd.Series:
         return pd.Series(list(shared.value.ranked(np.stack(vectors), 1))) if len(vectors) else pd.Series([], dtype=object)
 
+    def sizes(rows: DataFrame) -> dict[int, int]:
+        return {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+
+    stored = table.select("vec_id", "embedding", home("embedding")[0].alias("part"))
+    stored_sizes = sizes(stored)
+    held = np.array([stored_sizes.get(p, 0) for p in range(len(router.bias))])
+
     @F.pandas_udf("array<int>")
     def probes(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(shared.value.ranked(np.stack(vectors), router.probes))) if len(vectors) else pd.Series([], dtype=object)
+        if not len(vectors):
+            return pd.Series([], dtype=object)
+        ranked = shared.value.ranked(np.stack(vectors), len(held))
+        enough = (np.cumsum(held[ranked], axis=1) <= k).sum(1) + 1  # k others and the query itself
+        return pd.Series([parts[: max(shared.value.probes, n)] for parts, n in zip(ranked, enough)])
 
-    stored = table.select("vec_id", "embedding", home("embedding")[0].alias("part"))
     asked = queries.select("vec_id", "embedding", F.explode(probes("embedding")).alias("part"))
     blocks = {
-        side: {r["part"]: -(-r["count"] // part_rows) for r in rows.groupBy("part").count().collect()}
-        for side, rows in (("stored", stored), ("asked", asked))
+        side: {p: -(-n // part_rows) for p, n in counts.items()}
+        for side, counts in (("stored", stored_sizes), ("asked", sizes(asked)))
     }
 
     def block(side: str) -> Column:

@@ -211,6 +211,14 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.search(none, none).count() == 0
 
 
+def test_small_parts_do_not_shorten_results(spark):
+    vectors = np.random.default_rng(4).normal(size=(64, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    for k, want in ((20, 20), (100, 63)):
+        found = neighbours.search(table, table, k=k, part_rows=8, recall=0.1).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [want] * 64
+
+
 def test_revisits_get_the_latest_earlier_response(spark):
     head = "HTTP/1.1 200 OK\r\nETag: \"{}\"\r\nContent-Length: 4\r\nAge: 1\r\n\r\n"
     rows = [  # made-up captures
