@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centwise.llm.linking import bounded, connect, written
-from centwise.llm.text import SPACED, column, gram_hashes, mix, word_hashes
+from centwise.llm.text import SPACED, column, free_name, gram_hashes, mix, word_hashes
 
 COUNT_BITS = 21
 FRAGMENTS = 8
@@ -209,15 +209,20 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every component: the one with the smallest ``doc_id``.
+    """``docs`` with one row of every component: the one with the smallest ``doc_id``.
 
-    Where that id is repeated, one of its rows stays. Texts without words and
-    rows without an id stay.
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, are judged each on its own; rows without an id come last. Of rows
+    that repeat both, one stays. Texts without words stay.
     """
-    found = written(jaccard_components(docs, width, percent), "components")
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(bounded(copies), "doc_id", "left_anti")
-    again = found.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    row = free_name(docs, "row")
+    identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn(row, identity)
+    found = written(jaccard_components(keyed.select(column(row).alias("doc_id"), "text"), width, percent), "components")
+    found = found.withColumnRenamed("doc_id", row)
+    copies = found.where(column(row) != F.col("component_id")).select(row).distinct()
+    rest = keyed.join(bounded(copies), row, "left_anti")
+    again = found.where("n_shingles > 0").groupBy(row).count().where("count > 1").select(row)
     again = bounded(written(again, "repeated"))
-    once = rest.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(again, "doc_id", "left_anti").unionByName(once).select(*[column(c) for c in docs.columns])
+    once = rest.join(again, row, "left_semi").dropDuplicates([row])
+    return rest.join(again, row, "left_anti").unionByName(once).select(*[column(c) for c in docs.columns])

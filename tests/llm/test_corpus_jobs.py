@@ -117,6 +117,14 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert jaccard_components(empty).count() == 0
 
 
+def test_near_copies_are_told_apart_by_row(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")  # made-up texts
+    rows = [(1, one), (2, one + " x"), (2, two), (2, two), (3, three), (3, "other words"), (None, three + " x"), (None, "no id"), (None, "No id")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = collections.Counter((r["doc_id"], r["text"].lower()) for r in kept)
+    assert got == collections.Counter([(1, one), (2, two), (3, three), (3, "other words"), (None, "no id")])
+
+
 def repeats_brute(rows):
     seen, want = set(), {}
     for i, text in sorted(rows):
