@@ -4,7 +4,8 @@ Rows are numbered 0..N-1 in key order. A keyed Feistel network permutes those
 numbers; a number that leaves 0..N-1 is permuted again until it returns (cycle
 walking), so the result is a permutation of exactly N positions. Position p is
 slot ``p // shards`` of shard ``p % shards``. Nothing is stored: any row's place,
-and the row at any place, follow from N, the shard count and the seed.
+and the row at any place, follow from N, the shard count and the seed. A table whose
+order matters is cut into stretches, and rows are shuffled only inside theirs.
 """
 
 from __future__ import annotations
@@ -39,9 +40,20 @@ def permute(numbers: np.ndarray, size: int, seed: int = 0, back: bool = False) -
     return out.astype(np.int64)
 
 
-def row_at(shard: int, slot: int, size: int, shards: int, seed: int = 0) -> int:
+def permute_stretches(numbers: np.ndarray, size: int, stretches: int, seed: int = 0, back: bool = False) -> np.ndarray:
+    """Like ``permute``, but every number stays in its part of ``stretches`` equal parts of 0..size-1."""
+    numbers = np.asarray(numbers).astype(np.int64)
+    length = max(1, -(-size // stretches))
+    out, stretch = np.empty_like(numbers), numbers // length
+    for s in np.unique(stretch):
+        own, first = stretch == s, int(s) * length
+        out[own] = first + permute(numbers[own] - first, min(length, size - first), seed + int(s), back)
+    return out
+
+
+def row_at(shard: int, slot: int, size: int, shards: int, seed: int = 0, stretches: int = 1) -> int:
     """The row number that lies in ``slot`` of ``shard``."""
-    return int(permute(np.array([slot * shards + shard]), size, seed, back=True)[0])
+    return int(permute_stretches(np.array([slot * shards + shard]), size, stretches, seed, back=True)[0])
 
 
 def number_rows(df: DataFrame, keys: list[str], name: str, running: str | None = None) -> tuple[DataFrame, int]:
@@ -78,21 +90,22 @@ def number_rows(df: DataFrame, keys: list[str], name: str, running: str | None =
     return rows.join(F.broadcast(offsets), part).select(*kept, *added), rows.count()
 
 
-def shard_rows(df: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
+def shard_rows(df: DataFrame, keys: list[str], shards: int, seed: int = 0, stretches: int = 1) -> DataFrame:
     """Add ``shard`` (0..shards-1) and ``slot`` (gapless from 0 in each shard).
 
     Shard row counts differ by one at most, whatever the keys hold. ``keys``
     fix the row order before the shuffle, so equal input gives equal places
     however its files are cut; rows that agree on all keys may trade places.
-    Nulls sort last, an empty table stays empty, and input columns named
-    ``shard`` or ``slot`` are replaced.
+    With several ``stretches``, slots follow the order of ``keys`` from stretch
+    to stretch. Nulls sort last, an empty table stays empty, and input columns
+    named ``shard`` or ``slot`` are replaced.
     """
     number = free_name(df, "row_number")
     numbered, size = number_rows(df, keys, number)
 
     @F.pandas_udf("shard int, slot bigint")
     def place(rows: pd.Series) -> pd.DataFrame:
-        at = permute(rows.to_numpy(), size, seed)
+        at = permute_stretches(rows.to_numpy(), size, stretches, seed)
         return pd.DataFrame({"shard": (at % shards).astype(np.int32), "slot": at // shards})
 
     return with_fields(numbered, place(column(number)), ["shard", "slot"]).drop(number)

@@ -22,6 +22,8 @@ from centwise.sources.tables import read_table
 #: Documents whose chance of good quality is lower are dropped.
 LEAST_QUALITY = 0.3
 SHARDS = 64
+#: Parts of the training run inside which rows are shuffled; from part to part the mix follows its schedule.
+STRETCHES = 100
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -46,8 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every row its shard and its slot there."""
-    return shard_rows(docs, ["doc_id"], SHARDS)
+    """Give every row its shard and its slot there; shards read side by side, slot by slot, keep the mix's schedule."""
+    return shard_rows(docs, ["training_position", "doc_id"], SHARDS, stretches=STRETCHES)
 
 
 STAGES = [

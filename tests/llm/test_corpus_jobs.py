@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from centwise.llm import chat, mixing, neighbours, quality, repeated_passages, sharding
 from centwise.llm.decontamination import find_benchmark_text, remove_benchmark_text
 from centwise.llm.fuzzy_lines import drop_similar_lines
@@ -196,6 +197,22 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix_sources(empty, weights).count() == 0
 
 
+def test_shards_keep_the_training_order(spark, docs):
+    mix = corpus_pipeline.mixed(spark, docs, "").checkpoint()
+    rows = corpus_pipeline.sharded(spark, mix, "").collect()
+    rows.sort(key=lambda r: (r["slot"], r["shard"]))
+    places, length = [r["training_position"] for r in rows if r["training_position"] is not None], -(-len(rows) // 100)
+    assert len(rows) == mix.count() > 50
+    assert all(abs(i - sorted(places).index(p)) <= 3 * length for i, p in enumerate(places))
+
+
+@pytest.mark.parametrize("stretches", [1, 3, 100])
+def test_stretches_are_permuted_inside(stretches):
+    places = sharding.permute_stretches(np.arange(1000), 1000, stretches, 9)
+    assert sorted(places) == list(range(1000)) and abs(places - np.arange(1000)).max() < -(-1000 // stretches)
+    assert sharding.row_at(int(places[7]) % 5, int(places[7]) // 5, 1000, 5, 9, stretches) == 7
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8)) + rng.integers(0, 4, size=(600, 1)) * 5
