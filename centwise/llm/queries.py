@@ -6,16 +6,19 @@ returns one DataFrame over all their rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.decontamination import find_benchmark_text
 from centwise.llm.fuzzy_lines import drop_similar_lines
+from centwise.llm.hard_negatives import mine_hard_negatives
+from centwise.llm.infill import fill_in_middle, original_text
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.mixing import mix_sources
 from centwise.llm.neighbours import search, usable_vectors
 from centwise.llm.quality import score_quality, train
 from centwise.llm.repeated_passages import remove_repeats
+from centwise.llm.secret_scan import LITERAL, PATTERNS, find_secrets
 from centwise.llm.sharding import shard_rows
 from centwise.sources.tables import read_table
 
@@ -103,3 +106,43 @@ def unrepeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without 100-byte strings that stand earlier in the corpus."""
     found = remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100.
+
+    Labels of ids divisible by 7 count as the next label, so that close vectors of other labels exist.
+    """
+    table = read_table(spark, tables, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table.withColumn("label", moved), table.where("vec_id % 100 = 0"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    found = find_secrets(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind, *_ in PATTERNS]
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != LITERAL)
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, with digests of the output and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, tables, "documents").select("doc_id", "text"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
