@@ -32,6 +32,9 @@ from centwise.sources.tables import parsed_once
 def _statement_files(job: argparse.ArgumentParser, required: bool) -> None:
     job.add_argument("--statements", required=required, help="folder of statement CSV files")
     job.add_argument("--files", required=required, help="CSV with header file_path,upload_id; paths relative to --statements")
+    job.add_argument(
+        "--split-files", action="store_true", help="read large CSV files in parallel; only if no quoted text holds line breaks"
+    )
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -39,7 +42,7 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.statements:
         return tables.statement_lines(spark, args.inputs)
     files = spark.read.schema("file_path string, upload_id bigint").option("header", True).csv(args.files)
-    return read_uploaded_files(spark, args.statements, files)
+    return read_uploaded_files(spark, args.statements, files, multi_line=not args.split_files)
 
 
 def _parser() -> argparse.ArgumentParser:

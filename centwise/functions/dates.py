@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from centwise.functions.text import is_missing
 
 # d/m/yyyy: one or two digit day and month, four digit year.
-DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DAY_FIRST_PATTERN = "d/M/yyyy"
+# dd/mm/yyyy, the form that the ledger export writes.
+PADDED_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def parse_day_first(c: Column) -> Column:

@@ -523,8 +523,7 @@ def check_headers(spark: SparkSession, d: str) -> DataFrame:
 
 def _trained(i: Inputs):
     path = fresh_folder(i.spark, "categoriser")
-    known = t.categories(i.spark, i.folder).select("category")
-    result = categories.train_categoriser(i.labels.join(known, "category", "left_semi"), i.lines, path)
+    result = categories.train_categoriser(i.labels, i.lines, t.categories(i.spark, i.folder), path)
     return result, path
 
 

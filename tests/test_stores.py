@@ -6,10 +6,10 @@ import pytest
 from centwise.plans.ingest import IngestPaths, default_run_id, ingest_statements
 from centwise.session import fresh_folder, work_dir
 from centwise.sources.statements import read_statement_files, read_uploaded_files
-from centwise.sources.stores import RegistryStore, export_ledger_csv, read_ledger_csv, read_master_csv, write_run_partition
+from centwise.sources.stores import LedgerStore, RegistryStore, export_ledger_csv, read_ledger_csv, read_master_csv, write_run_partition
 from centwise.sources import tables as t
 
-from helpers import ACCOUNTS_DDL, STATEMENT_DDL, UPLOADS_DDL, at
+from helpers import ACCOUNTS_DDL, LEDGER_DDL, STATEMENT_DDL, UPLOADS_DDL, at, day
 
 
 def _paths(spark):
@@ -64,6 +64,50 @@ def test_statement_csv_keeps_text_and_positions(spark, tmp_path):
     assert by_file[("b.csv", 1)].description == "Café"
 
 
+def test_quoted_line_breaks_survive_every_kind_of_line_end(spark, tmp_path):
+    # Made-up exports: quoted text with each kind of line break, in files that end lines both ways.
+    texts = ["a\nb", "a\r\nb", "a\rb", 'said "x",\n\n"y"', "\n", " plain "]
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        lines = ['02/01/2024,-1.00,"' + text.replace('"', '""') + f'",{i}' for i, text in enumerate(texts)]
+        (tmp_path / f"{name}.csv").write_text(end.join([*lines, "02/01/2024,-1.00,last,", "", ""]), encoding="utf-8", newline="")
+    for name in ("unix", "windows"):
+        got = read_statement_files(spark, str(tmp_path / f"{name}.csv")).orderBy("line_no").collect()
+        assert [(r.line_no, r.description, r.balance_text) for r in got] == [
+            *[(i + 1, text, str(i)) for i, text in enumerate(texts)],
+            (len(texts) + 1, "last", None),
+        ]
+
+
+def test_a_run_reads_only_the_months_it_can_repeat(spark):
+    store = LedgerStore(spark, fresh_folder(spark, "ledger"))
+    assert store.ensure() and not store.ensure()
+    rows = [(i + 1, day(f"0{i + 1}/0{m}/2024"), -5, "x", 9, "Main", "current", None, None) for i, m in enumerate([1, 1, 2, 3])]
+    store.write_run(spark.createDataFrame(rows, LEDGER_DDL), "0-old")
+    one = store.read(months=["2024-01"])
+    assert [r.entry_seq for r in one.orderBy("entry_seq").collect()] == [1, 2]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_a_ledger_with_other_columns_stops_the_job(spark):
+    store = LedgerStore(spark, fresh_folder(spark, "ledger"))
+    spark.range(3).write.parquet(f"{store.path}/run=0-old/month=2024-01")
+    with pytest.raises(ValueError, match="columns"):
+        store.ensure()
+
+
+def test_ledger_csv_has_one_header_and_keeps_texts(spark):
+    # Made-up descriptions that CSV has to quote.
+    texts = ["a\nb", 'say "hi"', " , ", "Date", "NA", "x\r\ny"]
+    rows = [(i + 1, day("02/01/2024"), -5, text, 9, "Main", "current", None, None) for i, text in enumerate(texts)]
+    path = fresh_folder(spark, "export")
+    export_ledger_csv(spark.createDataFrame(rows, LEDGER_DDL), path, partitions=3)
+    parts = sorted(name for name in os.listdir(path) if name.endswith(".csv"))
+    whole = "".join(open(f"{path}/{name}", encoding="utf-8", newline="").read() for name in parts)
+    assert len(parts) > 1 and whole.count("Account Name") == 1 and whole.startswith("Date,Amount,Desc,Balance,Account Name,")
+    assert [r.description for r in read_ledger_csv(spark, path).orderBy("row_no").collect()] == texts
+
+
 def test_ledger_csv_round_trip(spark, sf0001):
     from centwise.plans.queries import _ledger
 
@@ -178,9 +222,10 @@ def test_command_line_cleans_csv_files(spark, tmp_path):
 
     # Made-up exports: one good file, one that its date rejects.
     (tmp_path / "bank").mkdir()
-    (tmp_path / "bank" / "good.csv").write_text("02/01/2024,-5.00,Bread,95.00\n", encoding="utf-8")
+    (tmp_path / "bank" / "good.csv").write_text('02/01/2024,-5.00,"Bread,\n""rye""",95.00\n', encoding="utf-8")
     (tmp_path / "bank" / "bad.csv").write_text("31/02/2024,-5.00,Bread,95.00\n", encoding="utf-8")
     (tmp_path / "files.csv").write_text("file_path,upload_id\ngood.csv,1\nbad.csv,2\n", encoding="utf-8")
     args = ["--statements", str(tmp_path / "bank"), "--files", str(tmp_path / "files.csv")]
     assert main(["clean", *args, "--quarantine", str(tmp_path / "q"), "--output", str(tmp_path / "rows")]) == 0
-    assert [(r.upload_id, r.amount_cents) for r in spark.read.parquet(str(tmp_path / "rows")).collect()] == [(1, -500)]
+    got = spark.read.parquet(str(tmp_path / "rows")).collect()
+    assert [(r.upload_id, r.amount_cents, r.description) for r in got] == [(1, -500, 'Bread,\n"rye"')]
