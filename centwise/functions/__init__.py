@@ -7,7 +7,7 @@ whole-stage code generation; no Python runs per row.
 from centwise.functions.dates import date_status, parse_day_first
 from centwise.functions.labels import amount_label, day_label, month_label
 from centwise.functions.money import cents_status, text_to_cents, to_units
-from centwise.functions.text import is_blank_or_null, is_missing, normalise_description
+from centwise.functions.text import is_blank_or_null, is_missing, normalise_description, payee_name
 
 __all__ = [
     "amount_label",
@@ -19,6 +19,7 @@ __all__ = [
     "month_label",
     "normalise_description",
     "parse_day_first",
+    "payee_name",
     "text_to_cents",
     "to_units",
 ]

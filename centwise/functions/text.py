@@ -27,3 +27,11 @@ def normalise_description(c: Column) -> Column:
     Two descriptions that differ only in case or spacing normalise equal.
     """
     return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
+
+
+def payee_name(description: Column) -> Column:
+    """The words of a description in lower case: letters and combining marks, single spaces between.
+
+    Payments to one payee compare equal whatever their case, punctuation and reference numbers.
+    """
+    return F.trim(F.regexp_replace(F.lower(description), r"[^\p{L}\p{M}]+", " "))

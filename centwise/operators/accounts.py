@@ -95,3 +95,18 @@ def account_lookup(uploads: DataFrame, accounts: DataFrame) -> DataFrame:
             F.coalesce("_typed", F.lit(False)).alias("type_matches"),
         )
     )
+
+
+def canonical_types(accounts: DataFrame, *others: DataFrame) -> DataFrame:
+    """Every spelling of an account type in these tables, its kind and its number of registry rows.
+
+    Spellings that differ in case, punctuation or white space are of one kind; types
+    without a letter or digit have none.
+    """
+    spellings = accounts.select("account_type", F.lit(1).alias("_n"))
+    for table in others:
+        spellings = spellings.union(table.select("account_type", F.lit(0)))
+    words = F.trim(F.regexp_replace(F.lower("account_type"), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+    kind = F.when(words == "saving", "savings").when(words != "", words)
+    counted = spellings.where("account_type is not null").groupBy("account_type").agg(F.sum("_n").alias("n_registrations"))
+    return counted.select("account_type", kind.alias("kind"), "n_registrations")

@@ -229,3 +229,28 @@ def account_overview(ledger: DataFrame) -> DataFrame:
         F.max_by("balance_cents", F.struct("txn_date", "entry_seq")).alias("latest_balance_cents"),
         F.countDistinct("upload_id").alias("n_uploads"),
     )
+
+
+def upload_overlap(periods: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per upload: the days it covers, those that earlier uploads cover too, and those of the stored ledger.
+
+    ``periods`` has one row per upload: upload_id, account_name, uploaded_at, start
+    and end; ``stored`` has account_name, start and end of the ledger before all
+    uploads. A day belongs to the first upload of its account that covers it, in
+    batch order. That minimum is combined within each task, so only one row per
+    account and day is shuffled, and no two uploads are ever compared.
+    """
+    first = F.min(F.struct("uploaded_at", "upload_id")).alias("_first")
+    days = periods.select("account_name", F.explode(F.sequence("start", "end")).alias("_day"), "uploaded_at", "upload_id")
+    owned = days.groupBy("account_name", "_day").agg(first).join(stored, "account_name", "left")
+    new = owned.groupBy(F.col("_first.upload_id").alias("upload_id")).agg(
+        F.count(F.lit(1)).alias("_new"), F.count_if(F.col("_day").between(F.col("start"), F.col("end"))).alias("_stored")
+    )
+    n_days = (F.datediff("end", "start") + 1).cast("bigint")
+    return periods.join(new, "upload_id", "left").select(
+        "upload_id",
+        "account_name",
+        n_days.alias("n_days"),
+        (n_days - F.coalesce("_new", F.lit(0))).alias("overlap_days"),
+        F.coalesce("_stored", F.lit(0)).alias("imported_days"),
+    )

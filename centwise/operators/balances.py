@@ -85,15 +85,31 @@ def net_worth_by_group(ledger: DataFrame, groups: DataFrame, group: str) -> Data
     )
 
 
-def balance_matrix(ledger: DataFrame, accounts: list[str] | None = None) -> DataFrame:
+def balance_matrix(ledger: DataFrame, accounts: list[str] | None = None, most: int = 5000) -> DataFrame:
     """Wide closing balances: one row per day, one column per account name.
 
-    A wide layout is for reports over a chosen set of accounts; pass
-    ``accounts`` so Spark does not first collect the distinct names. Cells
-    of days without rows are null.
+    Without ``accounts``, all accounts of the ledger become columns, in name order;
+    more than ``most`` are an error, as a wide table can't hold them (name some, or
+    use ``closing_balance``, the same cells as rows). Cells of days without rows are
+    null. Column names ignore case, so an account whose name is taken by an earlier
+    column has its number among such names added, as in ``savings (2)``.
     """
     closing = closing_balance(ledger)
-    return closing.groupBy("txn_date").pivot("account_name", accounts).agg(F.first("balance_cents"))
+    if accounts is None:
+        named = ledger.where("account_name is not null").select("account_name").distinct()
+        accounts = [row.account_name for row in named.limit(most + 1).collect()]
+        if len(accounts) > most:
+            raise ValueError(f"the ledger has more than {most} accounts; name those that the table should show")
+    accounts, taken, columns = sorted(set(accounts)), {"txn_date"}, []
+    for account in accounts:
+        name, n = account, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{account} ({n})"
+        taken.add(name.lower())
+        columns.append(name)
+    cells = closing.where(F.col("account_name").isin(accounts)).groupBy("txn_date").pivot("account_name", accounts)
+    return cells.agg(F.first("balance_cents")).toDF("txn_date", *columns)
 
 
 def _spans(closing: DataFrame, end) -> DataFrame:

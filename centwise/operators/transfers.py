@@ -58,3 +58,22 @@ def without_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     """Ledger rows that are neither side of a transfer pair."""
     sides = transfers.select(F.explode(F.array("debit_entry", "credit_entry")).alias("entry_seq"))
     return ledger.join(sides, "entry_seq", "left_anti")
+
+
+def unpaired_candidates(ledger: DataFrame, owners: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Rows outside all ``transfers`` that another account of their owner could match.
+
+    That is, on the same day it has a row of the same size and opposite sign. Of each
+    side of a group only its first and last account name are needed to tell whether
+    one differs from a row's own, so no rows are compared in pairs.
+    """
+    rows = ledger.where("amount_cents != 0").join(owners.where("owner_id is not null"), "account_name").select(
+        "entry_seq", "owner_id", "txn_date", "account_name", "amount_cents", "description"
+    )
+    sides = rows.groupBy("owner_id", "txn_date", "amount_cents").agg(
+        F.min("account_name").alias("_low"), F.max("account_name").alias("_high")
+    )
+    other = sides.withColumn("amount_cents", -F.col("amount_cents"))
+    open_rows = without_transfers(rows, transfers).join(other, ["owner_id", "txn_date", "amount_cents"])
+    differs = (F.col("_low") != F.col("account_name")) | (F.col("_high") != F.col("account_name"))
+    return open_rows.where(differs).select("entry_seq", "owner_id", "txn_date", "account_name", "amount_cents", "description")

@@ -560,3 +560,97 @@ SELECT n_points,
        CASE WHEN n_points >= 2 THEN intercept END AS intercept,
        CASE WHEN n_points >= 2 THEN intercept + slope * date_diff('day', DATE '2021-01-01', DATE '2026-06-30') END AS forecast_cents
 FROM fit"""
+
+RECURRING_PAYMENTS_SQL = f"""WITH t AS ({INTERNAL_TRANSFERS_SQL}), {LEDGER_CTES},
+months AS (
+  SELECT account_name, trim(regexp_replace(lower(description), '[^\\p{{L}}\\p{{M}}]+', ' ', 'g')) AS payee,
+         CAST(date_trunc('month', txn_date) AS DATE) AS month, SUM(amount_cents) AS cents
+  FROM ledger WHERE amount_cents < 0 AND entry_seq NOT IN (SELECT debit_entry FROM t)
+  GROUP BY ALL HAVING COUNT(DISTINCT txn_date) = 1
+),
+starts AS (
+  SELECT * FROM months m WHERE payee <> '' AND NOT EXISTS (
+    SELECT 1 FROM months b WHERE b.account_name = m.account_name AND b.payee = m.payee AND b.month = m.month - INTERVAL 1 MONTH)
+),
+ends AS (
+  SELECT s.account_name, s.payee, s.month AS first_month, MIN(m.month) AS last_month
+  FROM starts s JOIN months m ON m.account_name = s.account_name AND m.payee = s.payee AND m.month >= s.month
+  WHERE NOT EXISTS (
+    SELECT 1 FROM months a WHERE a.account_name = m.account_name AND a.payee = m.payee AND a.month = m.month + INTERVAL 1 MONTH)
+  GROUP BY ALL
+)
+SELECT e.account_name, e.payee, e.first_month, e.last_month, COUNT(*) AS n_months, CAST(SUM(m.cents) AS BIGINT) AS total_cents
+FROM ends e JOIN months m ON m.account_name = e.account_name AND m.payee = e.payee AND m.month BETWEEN e.first_month AND e.last_month
+GROUP BY ALL HAVING COUNT(*) >= 3"""
+
+UPLOAD_OVERLAP_DAYS_SQL = f"""WITH report AS ({UPLOAD_REPORT_SQL}), {LEDGER_CTES},
+periods AS (
+  SELECT upload_id, account_name, uploaded_at, MIN(txn_date) AS lo, MAX(txn_date) AS hi FROM tagged GROUP BY ALL
+),
+covered AS (
+  SELECT p.upload_id, p.account_name, CAST(d.day AS DATE) AS day,
+         EXISTS (SELECT 1 FROM periods e WHERE e.account_name = p.account_name AND d.day BETWEEN e.lo AND e.hi
+                 AND (e.uploaded_at, e.upload_id) < (p.uploaded_at, p.upload_id)) AS before,
+         EXISTS (SELECT 1 FROM stored s WHERE s.account_name = p.account_name AND s.txn_date <= d.day)
+         AND EXISTS (SELECT 1 FROM stored s WHERE s.account_name = p.account_name AND s.txn_date >= d.day) AS imported
+  FROM periods p, LATERAL (SELECT unnest(generate_series(p.lo, p.hi, INTERVAL 1 DAY)) AS day) d
+)
+SELECT c.upload_id, c.account_name, COUNT(*) AS n_days, COUNT(*) FILTER (WHERE before) AS overlap_days,
+       COUNT(*) FILTER (WHERE imported AND NOT before) AS imported_days, ANY_VALUE(r.n_clean - r.n_added) AS n_removed
+FROM covered c JOIN report r ON r.upload_id = c.upload_id GROUP BY ALL"""
+
+CUSTOMER_MONTHLY_REPORT_SQL = f"""WITH t AS ({INTERNAL_TRANSFERS_SQL}), {LEDGER_CTES}, {_OWNERS},
+owned AS (
+  SELECT l.*, o.owner_id, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+         entry_seq IN (SELECT debit_entry FROM t UNION ALL SELECT credit_entry FROM t) AS moved
+  FROM ledger l LEFT JOIN owners o ON o.account_name = l.account_name
+),
+spine AS (
+  SELECT owner_id, CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM owned GROUP BY owner_id
+),
+latest AS (
+  SELECT s.owner_id, s.month, l.account_name, arg_max(l.balance_cents, (l.txn_date, l.entry_seq)) AS balance_cents
+  FROM spine s JOIN owned l ON l.owner_id IS NOT DISTINCT FROM s.owner_id AND l.month <= s.month GROUP BY ALL
+)
+SELECT s.owner_id, s.month,
+       CAST(COALESCE((SELECT SUM(amount_cents) FROM owned l WHERE l.owner_id IS NOT DISTINCT FROM s.owner_id
+             AND l.month = s.month AND NOT moved AND amount_cents > 0), 0) AS BIGINT) AS income_cents,
+       CAST(COALESCE((SELECT SUM(amount_cents) FROM owned l WHERE l.owner_id IS NOT DISTINCT FROM s.owner_id
+             AND l.month = s.month AND NOT moved AND amount_cents < 0), 0) AS BIGINT) AS expenses_cents,
+       CAST(SUM(e.balance_cents) AS BIGINT) AS net_worth_cents, COUNT(*) AS n_accounts
+FROM spine s JOIN latest e ON e.owner_id IS NOT DISTINCT FROM s.owner_id AND e.month = s.month GROUP BY s.owner_id, s.month"""
+
+NET_WORTH_CHANGES_SQL = f"""WITH report AS ({CUSTOMER_MONTHLY_REPORT_SQL}), breaks AS ({BALANCE_BREAKS_SQL}), {LEDGER_CTES}, {_OWNERS},
+firsts AS (
+  SELECT account_name, arg_min(balance_cents - amount_cents, (txn_date, entry_seq)) AS held,
+         date_trunc('month', MIN(txn_date)) AS month FROM ledger GROUP BY account_name
+)
+SELECT r.owner_id, r.month,
+       LAG(net_worth_cents, 1, 0) OVER (PARTITION BY r.owner_id ORDER BY r.month) AS start_cents, income_cents, expenses_cents,
+       CAST(COALESCE((SELECT SUM(held) FROM firsts f LEFT JOIN owners o ON o.account_name = f.account_name
+             WHERE o.owner_id IS NOT DISTINCT FROM r.owner_id AND f.month = r.month), 0) AS BIGINT) AS opened_cents,
+       CAST(COALESCE((SELECT SUM(gap_cents) FROM breaks b LEFT JOIN owners o ON o.account_name = b.account_name
+             WHERE o.owner_id IS NOT DISTINCT FROM r.owner_id AND date_trunc('month', b.txn_date) = r.month), 0) AS BIGINT) AS gap_cents,
+       net_worth_cents AS end_cents
+FROM report r"""
+
+TRANSFER_CANDIDATES_UNPAIRED_SQL = f"""WITH t AS ({INTERNAL_TRANSFERS_SQL}), {LEDGER_CTES}, {_OWNERS},
+owned AS (
+  SELECT l.*, o.owner_id FROM ledger l JOIN owners o ON o.account_name = l.account_name
+  WHERE o.owner_id IS NOT NULL AND l.amount_cents <> 0
+)
+SELECT entry_seq, owner_id, txn_date, account_name, amount_cents, description FROM owned a
+WHERE entry_seq NOT IN (SELECT debit_entry FROM t UNION ALL SELECT credit_entry FROM t)
+  AND EXISTS (SELECT 1 FROM owned b WHERE b.owner_id = a.owner_id AND b.txn_date = a.txn_date
+              AND b.amount_cents = -a.amount_cents AND b.account_name <> a.account_name)"""
+
+ACCOUNT_TYPE_CANONICAL_SQL = """WITH texts AS (
+  SELECT account_type FROM accounts UNION SELECT account_type FROM uploads UNION SELECT account_type FROM master_record
+),
+words AS (
+  SELECT account_type, trim(regexp_replace(lower(account_type), '[^\\p{L}\\p{M}\\p{Nd}]+', ' ', 'g')) AS w
+  FROM texts WHERE account_type IS NOT NULL
+)
+SELECT account_type, CASE w WHEN 'saving' THEN 'savings' WHEN '' THEN NULL ELSE w END AS kind,
+       (SELECT COUNT(*) FROM accounts a WHERE a.account_type = words.account_type) AS n_registrations
+FROM words"""

@@ -18,7 +18,19 @@ from pyspark.sql import functions as F
 
 from centwise.functions import amount_label, day_label, month_label
 from centwise.operators import accounts as acc
-from centwise.operators import audits, balances, categories, cleaning, flows, forecast, ledger, transfers, validation
+from centwise.operators import (
+    audits,
+    balances,
+    categories,
+    cleaning,
+    flows,
+    forecast,
+    ledger,
+    payments,
+    reports,
+    transfers,
+    validation,
+)
 from centwise.plans.ingest import IngestPaths, clean_statements, import_ledger
 from centwise.plans.ingest import ingest_statements as run_ingest
 from centwise.schemas import LEDGER_COLUMNS, TXN_KEY
@@ -219,26 +231,33 @@ def late_uploads(spark: SparkSession, d: str) -> DataFrame:
     return audits.late_uploads(uploads, cleaning.clean_statement(lines), audits.upload_status(uploads, lines))
 
 
+def _upload_periods(i: Inputs) -> DataFrame:
+    """First and last day of every ingested upload that has clean rows."""
+    days = F.min("txn_date").alias("start"), F.max("txn_date").alias("end")
+    rows = ledger.tag_account(i.lines, i.uploads)
+    return rows.groupBy("upload_id", "account_name", "uploaded_at").agg(*days)
+
+
+def _stored_periods(i: Inputs) -> DataFrame:
+    """First and last day of every account in the stored ledger."""
+    days = F.min("txn_date").alias("start"), F.max("txn_date").alias("end")
+    return ledger.stored_rows(i.master).groupBy("account_name").agg(*days).filter(F.col("start").isNotNull())
+
+
 def statement_gaps(spark: SparkSession, d: str) -> DataFrame:
     """Date ranges inside each account's history that no statement covers."""
     i = Inputs(spark, d)
-    lines = i.lines
-    uploads = i.uploads
-    status = audits.upload_status(uploads, lines).filter(F.col("status") == "ingested")
-    per_upload = (
-        cleaning.clean_statement(lines)
-        .groupBy("upload_id")
-        .agg(F.min("txn_date").alias("start"), F.max("txn_date").alias("end"))
-        .join(status.select("upload_id", "account_name"), "upload_id")
-        .select("account_name", "start", "end")
-    )
-    stored = (
-        ledger.stored_rows(i.master)
-        .groupBy("account_name")
-        .agg(F.min("txn_date").alias("start"), F.max("txn_date").alias("end"))
-        .filter(F.col("start").isNotNull())
+    return audits.statement_gaps(
+        _upload_periods(i).select("account_name", "start", "end").unionByName(_stored_periods(i))
     )
-    return audits.statement_gaps(per_upload.unionByName(stored))
+
+
+def upload_overlap_days(spark: SparkSession, d: str) -> DataFrame:
+    """Per upload: days covered before it, by uploads or the stored ledger, and rows dropped as repeats."""
+    i = Inputs(spark, d)
+    report = audits.upload_report(i.uploads, i.lines, i.entries)
+    removed = report.select("upload_id", (F.col("n_clean") - F.col("n_added")).alias("n_removed"))
+    return audits.upload_overlap(_upload_periods(i), _stored_periods(i)).join(removed, "upload_id")
 
 
 # Ledger -----------------------------------------------------------------------
@@ -357,6 +376,12 @@ def net_worth(spark: SparkSession, d: str) -> DataFrame:
     return balances.net_worth(i.entries)
 
 
+def balance_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Closing balances as a table of days and accounts."""
+    i = Inputs(spark, d)
+    return balances.balance_matrix(i.entries)
+
+
 def balance_forward_fill(spark: SparkSession, d: str) -> DataFrame:
     """Every account's carried balance on every ledger day after its first."""
     i = Inputs(spark, d)
@@ -497,6 +522,41 @@ def income_excluding_transfers(spark: SparkSession, d: str) -> DataFrame:
     return flows.daily_income(transfers.without_transfers(i.ledger, _transfers(i)))
 
 
+def transfer_candidates_unpaired(spark: SparkSession, d: str) -> DataFrame:
+    """Rows that could be one side of a transfer but were left over after pairing."""
+    i = Inputs(spark, d)
+    return transfers.unpaired_candidates(i.ledger, i.owners, _transfers(i))
+
+
+def recurring_payments(spark: SparkSession, d: str) -> DataFrame:
+    """Payments that an account makes monthly, such as subscriptions and bills."""
+    i = Inputs(spark, d)
+    paid = _transfers(i).select(F.col("debit_entry").alias("entry_seq"))
+    return payments.recurring_payments(i.ledger.where("amount_cents < 0").join(paid, "entry_seq", "left_anti"))
+
+
+# Customers ----------------------------------------------------------------------
+
+
+def customer_monthly_report(spark: SparkSession, d: str) -> DataFrame:
+    """Income, spending and month-end net worth of every customer."""
+    i = Inputs(spark, d)
+    return reports.customer_monthly_report(i.ledger, i.owners, _transfers(i))
+
+
+def net_worth_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Every customer's change in net worth by month, explained."""
+    i = Inputs(spark, d)
+    report = reports.customer_monthly_report(i.ledger, i.owners, _transfers(i))
+    return reports.net_worth_changes(i.ledger, i.owners, report)
+
+
+def category_monthly_budget(spark: SparkSession, d: str) -> DataFrame:
+    """Spending per customer, month and category against the three months before."""
+    i = Inputs(spark, d)
+    return reports.category_monthly_budget(i.ledger, i.owners, _categorised(i))
+
+
 # Stored tables ------------------------------------------------------------------
 
 
@@ -518,6 +578,12 @@ def check_headers(spark: SparkSession, d: str) -> DataFrame:
     return validation.check_headers(i.master, i.accounts)
 
 
+def account_type_canonical(spark: SparkSession, d: str) -> DataFrame:
+    """Every spelling of an account type with the kind it stands for."""
+    i = Inputs(spark, d)
+    return acc.canonical_types(i.accounts, i.uploads, i.master)
+
+
 # Categories ---------------------------------------------------------------------
 
 
@@ -560,3 +626,11 @@ def repeat_categories(spark: SparkSession, d: str) -> DataFrame:
     """Manual categories reused for every ledger row repeating a labelled description."""
     i = Inputs(spark, d)
     return categories.repeat_categories(i.ledger, i.labels, i.lines)
+
+
+def ledger_categories(spark: SparkSession, d: str) -> DataFrame:
+    """One settled category per ledger row, written beside the ledger with the rows that await review."""
+    i = Inputs(spark, d)
+    repeats = categories.repeat_categories(i.ledger, i.labels, i.lines)
+    settled = categories.settled_categories(i.ledger, i.labels, repeats, _categorised(i))
+    return categories.settle_ledger(settled, i.ledger, fresh_folder(spark, "book"))

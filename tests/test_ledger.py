@@ -1,88 +1,95 @@
-from centwise.operators.ledger import build_ledger, ledger_union, new_transactions
+"""Which uploaded transactions reach the ledger, and in what order."""
 
-from helpers import MASTER_DDL, STATEMENT_DDL, UPLOADS_DDL, at, day, rows
+import datetime as dt
 
-# Lines of an invented cafe account: takings, two payments on one day, a refund and a fee.
-A = ("07/06/2023", "1284.35", "Card takings week 23", "4310.90")
-B = ("09/06/2023", "-212.08", "Mill & Sons flour", "4098.82")
-C = ("09/06/2023", "-61.50", "Window cleaner", "4037.32")
-D = ("12/06/2023", "18.75", "Refund returned crates", "4056.07")
-E = ("30/06/2023", "-4.99", "Account fee", "4051.08")
+import pytest
 
+from centwise.operators.ledger import build_ledger, ledger_union, new_transactions
 
-def _cents(text):
-    return int(text.replace(".", ""))
+from helpers import MASTER_DDL, STATEMENT_DDL, UPLOADS_DDL, at
 
 
-def _master(spark, *stmt_rows):
-    data = [
-        (i + 1, r[0], _cents(r[1]), r[2], _cents(r[3]), "Cafe till", "business") for i, r in enumerate(stmt_rows)
-    ]
-    return spark.createDataFrame(data, MASTER_DDL)
+class Bank:
+    """Made-up statement files of a chess club, written as ``day text amount`` lines, newest first."""
 
+    def __init__(self, spark):
+        self.spark, self.stored, self.lines, self.files = spark, [], [], []
 
-def _upload(spark, upload_id, *stmt_rows, hour=9, name="Cafe till", kind="business"):
-    lines = spark.createDataFrame(
-        [(upload_id, i + 1, *r) for i, r in enumerate(stmt_rows)], STATEMENT_DDL
-    )
-    uploads = spark.createDataFrame([(upload_id, "s.csv", name, kind, 1, at(hour))], UPLOADS_DDL)
-    return lines, uploads
+    @staticmethod
+    def fields(line):
+        day, text, amount = line.split()
+        return f"{int(day):02}/11/2022", text.replace("_", " "), amount, f"{int(day) * 10}.00"
 
+    def keep(self, *lines):
+        """Put lines into the ledger as it was before all uploads."""
+        for line in lines:
+            date, text, amount, balance = self.fields(line)
+            cents = [int(money.replace(".", "")) for money in (amount, balance)]
+            self.stored.append((len(self.stored) + 1, date, cents[0], text, cents[1], "Chess club", "savings"))
 
-def _new(spark, master, lines, uploads):
-    return [(r.txn_date, r.description) for r in new_transactions(master, uploads, lines).collect()]
+    def upload(self, number, hour, *lines, account="Chess club", kind="savings"):
+        self.files.append((number, "export.csv", account, kind, 7, at(hour)))
+        for place, line in enumerate(lines, 1):
+            date, text, amount, balance = self.fields(line)
+            self.lines.append((number, place, date, amount, text, balance))
 
+    def tables(self):
+        make = self.spark.createDataFrame
+        return make(self.stored, MASTER_DDL), make(self.files, UPLOADS_DDL), make(self.lines, STATEMENT_DDL)
 
-def test_partial_overlap_keeps_only_unseen(spark):
-    lines, uploads = _upload(spark, 1, D, C)
-    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day(D[0]), D[2])]
+    def new(self):
+        return sorted((r.upload_id, r.line_no, r.description) for r in new_transactions(*self.tables()).collect())
 
 
-def test_no_overlap_keeps_everything(spark):
-    lines, uploads = _upload(spark, 1, E)
-    assert _new(spark, _master(spark, A, B, C), lines, uploads) == [(day(E[0]), E[2])]
+@pytest.fixture
+def bank(spark):
+    made = Bank(spark)
+    made.keep("2 Hall_rent -40.00", "2 Hall_rent -40.00", "3 Fees 12.00")
+    return made
 
 
-def test_full_overlap_adds_nothing(spark):
-    lines, uploads = _upload(spark, 1, C, B, A)
-    assert _new(spark, _master(spark, A, B, C), lines, uploads) == []
+def test_one_upload_of_stored_repeated_and_differently_spelt_rows(bank):
+    bank.upload(1, 9, "4 Clocks -9.50", "4 Clocks -9.50", "3 FEES 12.00", "3 Fees 12.00", "2 Hall_rent -40.00")
+    assert bank.new() == [(1, 1, "Clocks"), (1, 2, "Clocks"), (1, 3, "FEES")]
 
 
-def test_type_and_case_count_in_the_match(spark):
-    lines, uploads = _upload(spark, 1, C, kind="Business")
-    assert len(_new(spark, _master(spark, A, B, C), lines, uploads)) == 1
+def test_every_one_of_the_six_values_counts(bank):
+    bank.upload(1, 9, "3 Fees 12.00", kind="Savings")
+    bank.upload(2, 9, "3 Fees 12.00", account="Chess Club")
+    bank.upload(3, 9, "3 Fees 12.01", "4 Fees 12.00", "3 Fees_ 12.00")
+    assert [row[:2] for row in bank.new()] == [(1, 1), (2, 1), (3, 1), (3, 2), (3, 3)]
 
 
-def test_repeats_in_one_file_both_kept_and_never_again(spark):
-    first_lines, first = _upload(spark, 1, E, E, hour=9)
-    second_lines, second = _upload(spark, 2, E, hour=10)
-    lines = first_lines.unionByName(second_lines)
-    uploads = first.unionByName(second)
-    got = rows(new_transactions(_master(spark, A), uploads, lines).select("upload_id", "line_no"))
-    assert got == [(1, 1), (1, 2)]
+def test_the_earliest_upload_by_time_adds_a_row_for_all(bank):
+    bank.upload(1, 11, "5 Boards -30.00")
+    bank.upload(2, 8, "5 Boards -30.00", "5 Boards -30.00")
+    bank.upload(3, 8, "5 Boards -30.00")
+    assert [row[:2] for row in bank.new()] == [(2, 1), (2, 2)]
 
 
-def test_earlier_upload_wins_by_time_not_id(spark):
-    late_lines, late = _upload(spark, 1, D, hour=11)
-    early_lines, early = _upload(spark, 2, D, hour=8)
-    got = new_transactions(_master(spark, A), late.unionByName(early), late_lines.unionByName(early_lines))
-    assert [r.upload_id for r in got.collect()] == [2]
+def test_abandoned_upload_adds_nothing_and_hides_nothing(bank):
+    bank.upload(1, 8, "5 Boards -30.00", account=None)
+    bank.upload(2, 9, "5 Boards -30.00")
+    assert [row[:2] for row in bank.new()] == [(2, 1)]
 
 
-def test_ledger_numbers_stored_then_uploads_in_batch_order(spark):
-    master = _master(spark, A, B)
-    l1, u1 = _upload(spark, 5, E, D, hour=12)
-    l2, u2 = _upload(spark, 3, C, hour=10)
-    book = build_ledger(master, u1.unionByName(u2), l1.unionByName(l2))
+def test_ledger_numbers_stored_rows_then_uploads_oldest_first(bank):
+    bank.upload(5, 12, "8 Tea 3.00", "7 Cake 4.00")
+    bank.upload(3, 10, "9 Prize -50.00")
+    master, uploads, lines = bank.tables()
+    book = build_ledger(master, uploads, lines)
     got = [(r.entry_seq, r.description, r.upload_id) for r in book.orderBy("entry_seq").collect()]
-    assert got == [(1, A[2], None), (2, B[2], None), (3, C[2], 3), (4, D[2], 5), (5, E[2], 5)]
-    union = ledger_union(master.selectExpr("to_date(date_text, 'dd/MM/yyyy') as txn_date", "*"), book.filter("upload_id is not null"))
-    assert union.count() == 5
-
-
-def test_abandoned_upload_adds_nothing(spark):
-    lines, uploads = _upload(spark, 1, E, name=None)
-    assert _new(spark, _master(spark, A), lines, uploads) == []
+    assert got == [
+        (1, "Hall rent", None),
+        (2, "Hall rent", None),
+        (3, "Fees", None),
+        (4, "Prize", 3),
+        (5, "Cake", 5),
+        (6, "Tea", 5),
+    ]
+    assert book.where("entry_seq = 4").first().txn_date == dt.date(2022, 11, 9)
+    union = ledger_union(book.where("upload_id is null"), book.where("upload_id is not null"))
+    assert sorted(r.source for r in union.collect()) == ["new"] * 3 + ["stored"] * 3
 
 
 def test_categories_model_reports_accuracy(spark, sf001):
