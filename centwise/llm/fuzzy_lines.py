@@ -120,16 +120,25 @@ def drop_similar_lines(docs: DataFrame, width: int = 8, percent: int = 80) -> Da
     """``docs`` without their repeated lines, plus ``n_lines`` and ``n_removed``.
 
     Empty lines and null texts stay as they are; a text can become empty. Rows
-    without a ``doc_id`` keep all their lines.
+    are told apart by id and text, so different texts that share an id are judged
+    each on its own. Rows without a ``doc_id`` keep all their lines.
     """
-    lines = similar_lines(docs, width, percent).where("not keep and doc_id is not null")
-    gone, dropped = free_name(docs, "gone"), free_name(docs, "dropped_from")
-    drops = lines.groupBy(F.col("doc_id").alias(dropped)).agg(F.collect_set("line_no").alias(gone))
-    joined = docs.join(drops, F.col("doc_id") == column(dropped), "left")
+    row, gone, dropped = (free_name(docs, name) for name in ("row", "gone", "dropped_from"))
+    keyed = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+    lines = similar_lines(keyed.select(column(row).alias("doc_id"), "text"), width, percent)
+    drops = lines.where("not keep and doc_id is not null").groupBy(F.col("doc_id").alias(dropped))
+    joined = keyed.join(drops.agg(F.collect_set("line_no").alias(gone)), column(row) == column(dropped), "left")
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        def rest(text: str, drop: set) -> str:
+            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop)
+
+        return pd.Series([t if n is None else rest(t, set(n)) for t, n in zip(texts, numbers)], dtype=object)
+
+    text = without("text", column(gone))
     old = F.split("text", "\n")
-    kept = F.filter(old, lambda x, i: ~F.array_contains(column(gone), i))
-    text = F.when(column(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    names = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    names = [c for c in docs.columns if c.lower() not in ("text", "n_lines", "n_removed")]
     return joined.select(
         *[column(c) for c in names],
         text.alias("text"),

@@ -5,7 +5,8 @@ falls into one segment per fragment, and the overlap of a pair is counted segmen
 by segment and summed. Three exact bounds keep the pairs few:
 
 * in the order that puts rare shingles first, similar sets share one of their
-  first shingles, so only these are matched;
+  first shingles, so only these are matched, and what precedes the first that two
+  sets share is in one of them only;
 * sizes of similar sets lie close together;
 * a set's parity sketch flips one of 512 bits per shingle, and the bits in which
   two sketches differ are never more than the shingles in which the sets differ.
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.llm.linking import bounded, connect, written
@@ -101,7 +102,7 @@ def similar_pairs(
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The distinct ``key, node`` rows of keys that stand in several rows.
+    """The distinct rows of ``keys`` whose ``key`` stands in several rows.
 
     ``keys`` is computed twice rather than stored: it is much larger than the
     result, and most of its keys are unique.
@@ -172,7 +173,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, seen = order.value, set()
         for part in slices(batches):
-            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            keys, nodes, later, sizes = ([np.zeros(0, kind)] for kind in (np.uint64, np.int64, np.int32, np.int32))
             for one in part["text"]:
                 grams = shingle_set(one, width)
                 if not len(grams) or (node := _identity(grams)) in seen:
@@ -181,12 +182,16 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                 if len(seen) > 100_000:
                     seen.clear()
                 n = len(grams) - -(-percent * len(grams) // 100) + 1
-                rank = counts[grams >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32)
-                keys.append(grams[np.argpartition(rank, n - 1)[:n]] if n < len(grams) else grams)
-                nodes.append(np.full(len(keys[-1]), node))
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "node": np.concatenate(nodes)})
-
-    members = shared_keys(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint"))
+                rank = counts[grams >> np.uint64(64 - COUNT_BITS)]
+                keys.append(grams[np.argsort(rank, kind="stable")[:n]])
+                nodes.append(np.full(n, node))
+                later.append(len(grams) - np.arange(n, dtype=np.int32))
+                sizes.append(np.full(n, len(grams), np.int32))
+            columns = {"key": np.concatenate(keys).view(np.int64), "node": nodes, "later": later, "size": sizes}
+            yield pd.DataFrame({name: np.concatenate(made) if isinstance(made, list) else made for name, made in columns.items()})
+
+    found = "key bigint, node bigint, later int, size int"
+    members = shared_keys(text.select("text").mapInPandas(first_shingles, found))
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")
     )
@@ -201,7 +206,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         chosen = text.join(bounded(wanted.join(nodes, "node").select("doc").distinct()), "doc", "left_semi")
         return chosen.select("text").mapInPandas(segments, SEGMENT)
 
-    labels = connect(members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent))
+    def can_overlap(one: str, other: str) -> Column:
+        """Sets that share this shingle and none before it can share enough: ``later`` counts it and what follows."""
+        most = F.least(f"{one}.later", f"{other}.later").cast("bigint")
+        return (100 + percent) * most >= percent * (F.col(f"{one}.size") + F.col(f"{other}.size")).cast("bigint")
+
+    labels = connect(
+        members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent), rank=-F.col("later"), fits=can_overlap
+    )
     joined = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("doc").alias("component_id"))
     named = joined.join(smallest, "component", "left")

@@ -1,17 +1,18 @@
 """Connected groups of near-equal items, found without comparing all pairs of a large group.
 
-Candidates share a key. A key's items are compared with a few of them, the hubs,
-first; what the hubs link becomes one component, and later rounds with 32
-times the hubs compare only items of different components. When no key has both
-untried pairs and more than one component left, the components are exactly those
-of all links between items that share a key.
+Candidates share a key. First every item is compared with one other: of its keys'
+first items, the very first. Most of a large group of copies is one component after
+that. Then a key's items are compared with a few of them, the hubs, and in later
+rounds with 32 times as many, but only if they are still in different components.
+When no key has both untried pairs and more than one component left, the components
+are exactly those of all links between items that share a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.session import fresh_folder
@@ -57,24 +58,36 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def connect(members: DataFrame, check: Callable[[DataFrame], DataFrame], hubs: int = 8) -> DataFrame:
+def connect(
+    members: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    hubs: int = 8,
+    rank: Column | None = None,
+    fits: Callable[[str, str], Column] | None = None,
+) -> DataFrame:
     """``node, component`` of the items that ``check`` links to others.
 
     ``members`` has ``key, node`` (bigint, no nulls), without repeats. ``check``
     gets pairs ``a, b`` and returns those that are links. Keys with the same
-    items count once.
+    items count once: the one whose ``rank``, summed over its members, is least.
+    ``fits`` gives a condition between two members of a key, named by the two
+    prefixes that it gets; a link has to meet it for one of the keys that count.
     """
     marks = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"mark{seed}") for seed in (1, 2)]
-    groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *marks).where("n > 1")
-    groups = groups.groupBy("n", "mark1", "mark2").agg(F.min("key").alias("key")).select("key", "n")
+    ranks = F.struct(F.sum(rank if rank is not None else F.lit(0)).alias("rank"), "key")
+    groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), ranks.alias("first"), *marks).where("n > 1")
+    groups = groups.groupBy("n", "mark1", "mark2").agg(F.min("first").alias("first")).select("first.key", "n")
     place = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     rows = written(members.join(groups, "key").withColumn("place", place), "members")
-    links = labels = None
+
+    first = rows.groupBy("key").agg(F.min(F.struct("place", "node")).alias("first"))
+    first = rows.join(first, "key").groupBy("node").agg(F.min("first").alias("first")).where("node != first.node")
+    pairs = first.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+    links = written(check(pairs).select("a", "b"), "found")
+    labels = components(links)
     tried = 0
     while True:
-        now = rows.withColumn("component", F.col("node"))
-        if labels is not None:
-            now = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        now = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("n").alias("n"))
         split = written(split.where((F.col("low") < F.col("high")) & (F.col("n") > tried)).select("key", "n"), "open")
         most = split.agg(F.max("n")).first()[0]
@@ -83,12 +96,11 @@ def connect(members: DataFrame, check: Callable[[DataFrame], DataFrame], hubs: i
         now = now.join(split.select("key"), "key", "left_semi")
         first = now.where((F.col("place") >= tried / F.col("n")) & (F.col("place") < hubs / F.col("n"))).alias("x")
         later = F.struct("x.place", "x.node") < F.struct("y.place", "y.node")
-        pairs = first.join(
-            now.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & later
-        )
+        untried = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & later
+        pairs = first.join(now.alias("y"), untried & fits("x", "y") if fits else untried)
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         found = written(check(pairs).select("a", "b"), "found")
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         labels = components(links)
         tried, hubs = hubs, hubs * 32
-    return labels if labels is not None else rows.select("node", F.col("node").alias("component")).limit(0)
+    return labels

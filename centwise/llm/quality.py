@@ -26,25 +26,31 @@ _KINDS[48:58], _KINDS[65:91], _KINDS[97:123] = 4, 2, 1
 _KINDS[0xC0:], _KINDS[0xA0:0xC0] = 16, 32
 
 
-def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Feature indexes of a text and their values; only the constant feature when it has no words."""
+def features(text: str | None) -> tuple[np.ndarray, tuple[int, ...]]:
+    """Feature indexes of a text in groups, and the groups' sizes; only the constant feature when it has no words.
+
+    All features of a group have one value (see ``group_values``), so a text takes four bytes for each.
+    """
     words, starts, ends = word_hashes(text, SPACED)
     if not len(words):
-        return np.zeros(1, np.int64), np.ones(1)
+        return np.zeros(1, np.int32), (1,)
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     shapes = np.bitwise_or.reduceat(_KINDS[data], starts).astype(np.uint64)
     last = data[ends - 1]
     shapes |= np.where(_KINDS[last] == 8, last, 0).astype(np.uint64) << np.uint64(6)
     shapes[1:] |= (words[1:] == words[:-1]).astype(np.uint64) << np.uint64(14)
-    index, value = [np.zeros(1, np.int64)], [np.ones(1)]
+    index = [np.zeros(1, np.int32)]
     for runs in ([gram_hashes(words, n) for n in (1, 2)], [gram_hashes(shapes + np.uint64(1), n) for n in (1, 2, 3)]):
-        found = np.unique(np.concatenate(runs) & np.uint64((1 << BITS) - 1)).astype(np.int64)
-        index.append(found)
-        value.append(np.full(len(found), len(found) ** -0.5))
-    return np.concatenate(index), np.concatenate(value)
+        index.append(np.unique((np.concatenate(runs) & np.uint64((1 << BITS) - 1)).astype(np.int32)))
+    return np.concatenate(index), tuple(map(len, index))
+
+
+def group_values(sizes: tuple[int, ...]) -> np.ndarray:
+    """The value of every feature: groups of any size have length 1."""
+    return np.repeat(np.array(sizes, float) ** -0.5, sizes)
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int, rate: float, l1: float, l2: float) -> np.ndarray:
+def fit(examples: list[tuple[np.ndarray, tuple[int, ...], int]], passes: int, rate: float, l1: float, l2: float) -> np.ndarray:
     """Weights after ``passes`` over the examples, one leader update for each; both labels count alike in sum."""
     lean, power = np.zeros(1 << BITS), np.zeros(1 << BITS)
     good = sum(e[2] for e in examples)
@@ -54,7 +60,8 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int, rate: f
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(n)) / rate + l2)
 
     for _ in range(passes):
-        for index, value, label in examples:
+        for index, sizes, label in examples:
+            value = group_values(sizes)
             z, n = lean[index], power[index]
             now = weights(z, n)
             slope = heavy[label] * (1 / (1 + np.exp(-np.clip(now @ value, -30, 30))) - label) * value
@@ -99,7 +106,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     @F.pandas_udf("score double")
     def score(texts: pd.Series) -> pd.DataFrame:
         table = shared.value
-        sums = [float(table[i] @ v) for i, v in map(features, texts)]
+        sums = [float(table[index] @ group_values(sizes)) for index, sizes in map(features, texts)]
         return pd.DataFrame({"score": 1 / (1 + np.exp(-np.clip(sums, -30, 30)))})
 
     return with_fields(docs, score("text"), ["score"])
