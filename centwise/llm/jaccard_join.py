@@ -173,7 +173,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, seen = order.value, set()
         for part in slices(batches):
-            keys, nodes, later, sizes = ([np.zeros(0, kind)] for kind in (np.uint64, np.int64, np.int32, np.int32))
+            keys, nodes, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for one in part["text"]:
                 grams = shingle_set(one, width)
                 if not len(grams) or (node := _identity(grams)) in seen:
@@ -185,13 +185,16 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                 rank = counts[grams >> np.uint64(64 - COUNT_BITS)]
                 keys.append(grams[np.argsort(rank, kind="stable")[:n]])
                 nodes.append(np.full(n, node))
-                later.append(len(grams) - np.arange(n, dtype=np.int32))
-                sizes.append(np.full(n, len(grams), np.int32))
-            columns = {"key": np.concatenate(keys).view(np.int64), "node": nodes, "later": later, "size": sizes}
-            yield pd.DataFrame({name: np.concatenate(made) if isinstance(made, list) else made for name, made in columns.items()})
-
-    found = "key bigint, node bigint, later int, size int"
-    members = shared_keys(text.select("text").mapInPandas(first_shingles, found))
+                # The shingles from this one on, and all of them, in one number: half the bytes to shuffle.
+                spans.append((len(grams) - np.arange(n) << 32) + len(grams))
+            yield pd.DataFrame(
+                {"key": np.concatenate(keys).view(np.int64), "node": np.concatenate(nodes), "spans": np.concatenate(spans)}
+            )
+
+    members = shared_keys(text.select("text").mapInPandas(first_shingles, "key bigint, node bigint, spans bigint"))
+    members = members.select(
+        "key", "node", F.shiftright("spans", 32).alias("later"), F.col("spans").bitwiseAND(F.lit((1 << 32) - 1)).alias("size")
+    )
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")
     )
@@ -208,8 +211,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     def can_overlap(one: str, other: str) -> Column:
         """Sets that share this shingle and none before it can share enough: ``later`` counts it and what follows."""
-        most = F.least(f"{one}.later", f"{other}.later").cast("bigint")
-        return (100 + percent) * most >= percent * (F.col(f"{one}.size") + F.col(f"{other}.size")).cast("bigint")
+        most = F.least(f"{one}.later", f"{other}.later")
+        return (100 + percent) * most >= percent * (F.col(f"{one}.size") + F.col(f"{other}.size"))
 
     labels = connect(
         members, lambda pairs: similar_pairs(pairs, nodes, segments_for, percent), rank=-F.col("later"), fits=can_overlap
