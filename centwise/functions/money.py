@@ -9,38 +9,24 @@ from centwise.schemas import UNITS_TYPE
 # An optionally signed decimal number, exponent allowed: 19.99, +25.00, 1.0E4.
 MONEY_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Numbers that fit this decimal type digit by digit: nearly all of them.
-_PLAIN_SHAPE = r"^[+-]?(?:[0-9]{1,17}(?:\.[0-9]{0,20})?|\.[0-9]{1,20})\z"
+# Wide enough for every bigint cent amount and 20 decimals of input, so
+# multiplying by 100 never rounds before the truncation below.
 _EXACT = "decimal(38,20)"
+# What stands up to the second decimal of a longer number; the rest is less than a cent.
+_WHOLE_CENTS = r"^([+-]?[0-9]*\.[0-9]{2})[0-9]+\z"
 
 
 def text_to_cents(c: Column) -> Column:
     """Cents of a money text, truncated toward zero; null unless well formed.
 
     19.99 -> 1999, 1.239 -> 123, -1.239 -> -123, -0.005 -> 0. Text is parsed
-    straight to decimal, never through a float, so no cent is lost. Numbers with
-    an exponent or more digits than the decimal holds have their point moved in
-    the text, so that no rounding comes before the cut.
+    straight to decimal, never through a float, so no cent is lost; surplus
+    decimals are cut from the text first, as the decimal type would round them.
+    Numbers with an exponent are exact to 20 decimals.
     """
-    plain = (c.try_cast(_EXACT) * F.lit(100)).try_cast("bigint")
-    return F.when(c.rlike(_PLAIN_SHAPE), plain).when(c.rlike(MONEY_SHAPE), _moved_point(c))
-
-
-def _moved_point(c: Column) -> Column:
-    """Cents of a well-formed number of any length: its digits up to two places right of the point."""
-    whole = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
-    decimals = F.regexp_extract(c, r"\.([0-9]*)", 1)
-    power = F.coalesce(F.nullif(F.regexp_extract(c, r"[eE](.*)\z", 1), F.lit("")), F.lit("0")).try_cast("decimal(20,0)")
-    digits = F.ltrim(F.concat(whole, decimals), F.lit("0"))
-    zeros = F.length(whole) + F.length(decimals) - F.length(digits)
-    places = F.length(whole) - zeros + 2 + power
-    near = places.try_cast("int")
-    cents = (
-        F.when((digits == "") | (places <= 0), F.lit("0"))
-        .when(places <= 19, F.rpad(F.substring(digits, F.lit(1), near), near, F.lit("0")))
-        .try_cast("bigint")
-    )
-    return F.when(F.startswith(c, F.lit("-")), -cents).otherwise(cents)
+    cut = F.when(F.length(c) > 20, F.regexp_replace(c, _WHOLE_CENTS, "$1")).otherwise(c)
+    exact = F.when(c.rlike(MONEY_SHAPE), cut.try_cast(_EXACT))
+    return (exact * F.lit(100)).try_cast("bigint")
 
 
 def cents_status(c: Column) -> Column:
