@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from centwise.llm.jaccard_join import SEGMENT, parity_sketch, segment_rows, shared_keys, similar_pairs, slices
 from centwise.llm.linking import bounded, connect, written
-from centwise.llm.text import column, free_name, gram_hashes, mix
+from centwise.llm.text import column, distinct, free_name, gram_hashes, mix
 
 BANDS, ROWS = 10, 3
 BINS = BANDS * ROWS
@@ -89,12 +89,12 @@ def similar_lines(docs: DataFrame, width: int = 8, percent: int = 80) -> DataFra
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [np.unique(line_shingles([x], width)[0]) for x in batch["line"]]
+            sets = [distinct(line_shingles([x], width)[0]) for x in batch["line"]]
             yield pd.DataFrame({"node": batch["node"], "n": list(map(len, sets)), "parity": list(map(parity_sketch, sets))})
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(batches):
-            sets = [np.unique(line_shingles([x], width)[0]) for x in part["line"]]
+            sets = [distinct(line_shingles([x], width)[0]) for x in part["line"]]
             yield segment_rows(zip(part["node"], sets))
 
     def one_of_each(wanted: DataFrame) -> DataFrame:

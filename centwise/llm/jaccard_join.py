@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.llm.linking import bounded, connect, written
-from centwise.llm.text import SPACED, column, free_name, gram_hashes, mix, word_hashes
+from centwise.llm.text import SPACED, column, distinct, free_name, gram_hashes, mix, word_hashes
 
 COUNT_BITS = 21
 FRAGMENTS = 8
@@ -34,12 +34,12 @@ _CHUNK = 1 << 16
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text."""
-    return np.unique(gram_hashes(word_hashes(text, SPACED)[0], width))
+    return distinct(gram_hashes(word_hashes(text, SPACED)[0], width))
 
 
 def _identity(grams: np.ndarray) -> int:
-    """One number for a set of shingles, the same for equal sets."""
-    total = mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))
+    """One number for a set of shingle hashes, the same for equal sets."""
+    total = grams.sum(dtype=np.uint64) + np.uint64(len(grams))
     return int(mix(np.array([total])).view(np.int64)[0])
 
 
@@ -123,7 +123,7 @@ def _summaries(width: int):
                 if not len(grams):
                     rows.append((0, None, None))
                     continue
-                np.add.at(counts, (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+                np.add.at(counts, (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), np.uint32(1))
                 rows.append((len(grams), _identity(grams), parity_sketch(grams)))
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "parity"], dtype=object)
             yield out.assign(doc=batch["doc"].astype(object).where(batch["doc"].notna(), None), chunk=None, counts=None)

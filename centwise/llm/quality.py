@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.llm.text import SPACED, gram_hashes, with_fields, word_hashes
+from centwise.llm.text import SPACED, distinct, gram_hashes, with_fields, word_hashes
 
 BITS = 20
 #: Kinds of characters: a-z, A-Z, digits, ASCII punctuation, first and later bytes of other characters.
@@ -41,7 +41,7 @@ def features(text: str | None) -> tuple[np.ndarray, tuple[int, ...]]:
     shapes[1:] |= (words[1:] == words[:-1]).astype(np.uint64) << np.uint64(14)
     index = [np.zeros(1, np.int32)]
     for runs in ([gram_hashes(words, n) for n in (1, 2)], [gram_hashes(shapes + np.uint64(1), n) for n in (1, 2, 3)]):
-        index.append(np.unique((np.concatenate(runs) & np.uint64((1 << BITS) - 1)).astype(np.int32)))
+        index.append(distinct((np.concatenate(runs) & np.uint64((1 << BITS) - 1)).astype(np.int32)))
     return np.concatenate(index), tuple(map(len, index))
 
 

@@ -102,6 +102,14 @@ def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for short arrays of numbers much faster than numpy's own function."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def column(name: str) -> Column:
     """The top-level column ``name``, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
