@@ -58,10 +58,24 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` of ``components`` after more ``links``: only components that these touch are joined anew."""
+    if links.isEmpty():
+        return labels
+    known = labels.select(F.col("node").alias("end"), "component")
+    ends = links.select(F.explode(F.array("a", "b")).alias("end")).distinct().join(known, "end", "left")
+    ends = written(ends.select("end", F.coalesce("component", "end").alias("now"), F.col("component").isNull().alias("new")), "ends")
+    one, other = (ends.select(F.col("end").alias(s), F.col("now").alias(f"now_{s}")) for s in "ab")
+    between = links.join(one, "a").join(other, "b").select(F.col("now_a").alias("a"), F.col("now_b").alias("b"))
+    moves = components(between).select(F.col("node").alias("at"), F.col("component").alias("to"))
+    rows = labels.union(ends.where("new").select("end", "now")).join(moves, F.col("component") == F.col("at"), "left")
+    return written(rows.select("node", F.coalesce("to", "component").alias("component")), "labels")
+
+
 def connect(
     members: DataFrame,
     check: Callable[[DataFrame], DataFrame],
-    hubs: int = 8,
+    hubs: int = 2,
     rank: Column | None = None,
     fits: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
@@ -83,8 +97,7 @@ def connect(
     first = rows.groupBy("key").agg(F.min(F.struct("place", "node")).alias("first"))
     first = rows.join(first, "key").groupBy("node").agg(F.min("first").alias("first")).where("node != first.node")
     pairs = first.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
-    links = written(check(pairs).select("a", "b"), "found")
-    labels = components(links)
+    labels = components(written(check(pairs).select("a", "b"), "found"))
     tried = 0
     while True:
         now = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -99,8 +112,6 @@ def connect(
         untried = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & later
         pairs = first.join(now.alias("y"), untried & fits("x", "y") if fits else untried)
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        found = written(check(pairs).select("a", "b"), "found")
-        links = links.union(found)
-        labels = components(links)
+        labels = joined(labels, written(check(pairs).select("a", "b"), "found"))
         tried, hubs = hubs, hubs * 32
     return labels
