@@ -1,9 +1,11 @@
 """Connected groups of near-equal items, found without comparing all pairs of a large group.
 
-Candidates share a key. First every item is compared with one other: of its keys'
-first items, the very first. Most of a large group of copies is one component after
-that. Then a key's items are compared with a few of them, the hubs, and in later
-rounds with 32 times as many, but only if they are still in different components.
+Candidates share a key. First every item is compared with one other: the most central
+item of its keys, which shares keys with the most others. Copies of one original can
+differ too much from each other, but rarely from the original, so most of a large group
+is one component after that. Then a key's items are compared with a few of them, the
+hubs, and in later rounds with 32 times as many, or with all where that is little work,
+but only if they are still in different components.
 When no key has both untried pairs and more than one component left, the components
 are exactly those of all links between items that share a key.
 """
@@ -12,13 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.session import fresh_folder
 
 #: Rows a broadcast join side may have; larger sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Pairs of rows up to which all items of the open keys are compared in one round:
+#: with a condition that drops most pairs inside the join, and without one.
+FILTERED_PAIRS, PLAIN_PAIRS = 1 << 27, 1 << 20
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -49,7 +54,7 @@ def components(links: DataFrame) -> DataFrame:
         return rows.join(steps, F.col(name) == F.col("at"), "left").withColumn(name, F.coalesce("to", name)).drop("at", "to")
 
     while not edges.isEmpty():
-        up = edges.groupBy("node").agg(F.min("up").alias("up"))
+        up = written(edges.groupBy("node").agg(F.min("up").alias("up")), "pointers")
         up = written(moved(moved(up, "up", up), "up", up), "pointers")
         labels = written(moved(labels, "component", up), "labels")
         edges = moved(moved(edges, "node", up), "up", up)
@@ -92,20 +97,23 @@ def connect(
     groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), ranks.alias("first"), *marks).where("n > 1")
     groups = groups.groupBy("n", "mark1", "mark2").agg(F.min("first").alias("first")).select("first.key", "n")
     place = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rows = written(members.join(groups, "key").withColumn("place", place), "members")
+    central = F.sum("n").over(Window.partitionBy("node"))
+    rows = written(members.join(groups, "key").withColumn("place", place).withColumn("central", central), "members")
 
-    first = rows.groupBy("key").agg(F.min(F.struct("place", "node")).alias("first"))
+    first = rows.groupBy("key").agg(F.min(F.struct(-F.col("central"), "place", "node")).alias("first"))
     first = rows.join(first, "key").groupBy("node").agg(F.min("first").alias("first")).where("node != first.node")
     pairs = first.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
     labels = components(written(check(pairs).select("a", "b"), "found"))
-    tried = 0
+    tried, at_once = 0, FILTERED_PAIRS if fits else PLAIN_PAIRS
     while True:
         now = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("n").alias("n"))
         split = written(split.where((F.col("low") < F.col("high")) & (F.col("n") > tried)).select("key", "n"), "open")
-        most = split.agg(F.max("n")).first()[0]
+        most, all_pairs = split.agg(F.max("n"), F.sum(F.col("n") * F.col("n").cast("double"))).first()
         if not most:
-            break
+            return labels
+        if all_pairs <= at_once:
+            hubs = most
         now = now.join(split.select("key"), "key", "left_semi")
         first = now.where((F.col("place") >= tried / F.col("n")) & (F.col("place") < hubs / F.col("n"))).alias("x")
         later = F.struct("x.place", "x.node") < F.struct("y.place", "y.node")
@@ -113,5 +121,6 @@ def connect(
         pairs = first.join(now.alias("y"), untried & fits("x", "y") if fits else untried)
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         labels = joined(labels, written(check(pairs).select("a", "b"), "found"))
+        if hubs >= most:
+            return labels
         tried, hubs = hubs, hubs * 32
-    return labels
