@@ -654,3 +654,63 @@ words AS (
 SELECT account_type, CASE w WHEN 'saving' THEN 'savings' WHEN '' THEN NULL ELSE w END AS kind,
        (SELECT COUNT(*) FROM accounts a WHERE a.account_type = words.account_type) AS n_registrations
 FROM words"""
+
+DOUBTFUL_LABELS_SQL = f"""WITH {LEDGER_CTES},
+current AS (
+  SELECT upload_id, line_no, arg_max(category, (labelled_at, label_id)) AS category, arg_max(label_id, (labelled_at, label_id)) AS label_id
+  FROM txn_labels GROUP BY upload_id, line_no
+),
+c AS (
+  SELECT current.*, amount_cents > 0 AS money_in, trim(regexp_replace(lower(description), '[^\\p{{L}}\\p{{M}}]+', ' ', 'g')) AS payee
+  FROM current JOIN parsed USING (upload_id, line_no) WHERE amount_cents <> 0
+)
+SELECT c.label_id, c.upload_id, c.line_no, c.category, u.category AS usual_category, u.n AS n_usual,
+       (SELECT COUNT(*) FROM c x WHERE x.payee = c.payee AND x.money_in = c.money_in) AS n_labels
+FROM c JOIN (SELECT payee, money_in, category, COUNT(*) AS n FROM c GROUP BY ALL) u ON u.payee = c.payee AND u.money_in = c.money_in
+WHERE c.payee <> '' AND c.category <> u.category
+  AND 2 * u.n > (SELECT COUNT(*) FROM c x WHERE x.payee = c.payee AND x.money_in = c.money_in)"""
+
+PAYMENTS_AHEAD_SQL = f"""WITH r AS ({RECURRING_PAYMENTS_SQL}), t AS ({INTERNAL_TRANSFERS_SQL}), closing AS ({CLOSING_BALANCE_SQL}), {LEDGER_CTES},
+latest AS (SELECT account_name, MAX(txn_date) AS day, arg_max(balance_cents, txn_date) AS balance FROM closing GROUP BY ALL),
+due AS (
+  SELECT r.account_name, r.payee, a.day, a.balance, CAST(MAX(l.txn_date) + INTERVAL 1 MONTH AS DATE) AS due_date, SUM(l.amount_cents) AS cents
+  FROM r JOIN latest a USING (account_name) JOIN ledger l ON l.account_name = r.account_name AND l.amount_cents < 0
+    AND date_trunc('month', l.txn_date) = r.last_month AND l.entry_seq NOT IN (SELECT debit_entry FROM t)
+    AND trim(regexp_replace(lower(l.description), '[^\\p{{L}}\\p{{M}}]+', ' ', 'g')) = r.payee
+  WHERE r.last_month >= date_trunc('month', a.day) - INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT account_name, payee, due_date, CAST(cents AS BIGINT) AS amount_cents,
+       CAST(balance + (SELECT SUM(o.cents) FROM due o WHERE o.account_name = due.account_name AND o.due_date > o.day AND o.due_date <= due.due_date)
+            AS BIGINT) AS balance_after_cents
+FROM due WHERE due_date > day"""
+
+FORECAST_BACKTEST_SQL = f"""WITH p AS ({CLOSING_BALANCE_SQL}),
+months AS (
+  SELECT account_name, last_day, CAST(unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT account_name, MIN(txn_date) AS first_day, MAX(txn_date) AS last_day FROM p GROUP BY ALL)
+),
+asked AS (SELECT *, last_day(month) AS e, last_day(month + INTERVAL 6 MONTH) AS t FROM months),
+fit AS (
+  SELECT a.account_name, a.month, a.t, COUNT(*) AS n_points, arg_max(p.balance_cents, p.txn_date) AS unchanged_cents,
+         regr_slope(p.balance_cents, date_diff('day', a.t, p.txn_date)) AS slope, regr_intercept(p.balance_cents, date_diff('day', a.t, p.txn_date)) AS at_t
+  FROM asked a JOIN p ON p.account_name = a.account_name AND p.txn_date <= a.e WHERE a.t <= a.last_day GROUP BY ALL
+)
+SELECT account_name, month, n_points, at_t AS forecast_cents, unchanged_cents,
+       (SELECT arg_max(p.balance_cents, p.txn_date) FROM p WHERE p.account_name = fit.account_name AND p.txn_date <= fit.t) AS actual_cents
+FROM fit WHERE n_points >= 2"""
+
+LEDGER_CLEANUP_SQL = f"""WITH {LEDGER_CTES},
+sets AS (
+  SELECT entry_seq, upload_id, first_value(entry_seq) OVER s AS first_seq, first_value(upload_id) OVER s AS first_upload
+  FROM ledger WINDOW s AS (
+    PARTITION BY account_name, txn_date, amount_cents, balance_cents, lower(trim(regexp_replace(description, '\\s+', ' ', 'g'))) ORDER BY entry_seq)
+)
+SELECT entry_seq, CASE WHEN upload_id IS DISTINCT FROM first_upload THEN first_seq END AS duplicate_of FROM sets"""
+
+WITHOUT_TENTH_UPLOADS_SQL = f"""WITH {LEDGER_CTES.replace("JOIN uploads u", "JOIN (SELECT * FROM uploads WHERE upload_id % 10 <> 0) u")} SELECT * FROM ledger"""
+
+WITHDRAW_UPLOADS_SQL = f"""WITH l AS ({INGESTED_LEDGER_SQL}), k AS ({WITHOUT_TENTH_UPLOADS_SQL})
+SELECT * EXCLUDE (entry_seq), 'removed' AS change FROM l WHERE upload_id % 10 = 0
+UNION ALL BY NAME
+SELECT * EXCLUDE (entry_seq), 'restored' AS change FROM k
+WHERE upload_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM l WHERE l.upload_id = k.upload_id AND l.line_no = k.line_no)"""

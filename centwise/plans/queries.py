@@ -23,6 +23,7 @@ from centwise.operators import (
     balances,
     categories,
     cleaning,
+    corrections,
     flows,
     forecast,
     ledger,
@@ -438,6 +439,36 @@ def net_worth_forecast(spark: SparkSession, d: str) -> DataFrame:
     return forecast.linear_forecast(worth, [], "net_worth_cents")
 
 
+def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """How far forecasts made at each past month end missed the balance six months later."""
+    i = Inputs(spark, d)
+    return forecast.forecast_backtest(balances.closing_balance(i.entries))
+
+
+# Corrections --------------------------------------------------------------------
+
+
+def ledger_cleanup(spark: SparkSession, d: str) -> DataFrame:
+    """Ledger rows that repeat another source's in a different spelling; the ledger without them is written."""
+    i = Inputs(spark, d)
+    book = fresh_folder(spark, "book")
+    corrections.spelling_duplicates(i.ledger).write.parquet(f"{book}/duplicates")
+    found = spark.read.parquet(f"{book}/duplicates")
+    i.ledger.join(found.where("duplicate_of is not null"), "entry_seq", "left_anti").write.parquet(f"{book}/ledger")
+    return found
+
+
+def withdraw_uploads(spark: SparkSession, d: str) -> DataFrame:
+    """What changes in the ledger when every tenth upload is taken back; the ledger after it is written."""
+    i = Inputs(spark, d)
+    book = fresh_folder(spark, "book")
+    withdrawn = i.uploads.where("upload_id % 10 = 0")
+    corrections.withdrawal_changes(i.ledger, i.uploads, i.lines, withdrawn).write.parquet(f"{book}/changes")
+    changes = spark.read.parquet(f"{book}/changes")
+    corrections.ledger_after_withdrawal(i.ledger, i.uploads, changes).write.parquet(f"{book}/ledger")
+    return changes
+
+
 # Flows ------------------------------------------------------------------------
 
 
@@ -528,11 +559,21 @@ def transfer_candidates_unpaired(spark: SparkSession, d: str) -> DataFrame:
     return transfers.unpaired_candidates(i.ledger, i.owners, _transfers(i))
 
 
+def _payments(i: Inputs) -> DataFrame:
+    """Money out, without transfers between a customer's own accounts."""
+    paid = _transfers(i).select(F.col("debit_entry").alias("entry_seq"))
+    return i.ledger.where("amount_cents < 0").join(paid, "entry_seq", "left_anti")
+
+
 def recurring_payments(spark: SparkSession, d: str) -> DataFrame:
     """Payments that an account makes monthly, such as subscriptions and bills."""
+    return payments.recurring_payments(_payments(Inputs(spark, d)))
+
+
+def payments_ahead(spark: SparkSession, d: str) -> DataFrame:
+    """Every account's next recurring payments and the balance that they leave."""
     i = Inputs(spark, d)
-    paid = _transfers(i).select(F.col("debit_entry").alias("entry_seq"))
-    return payments.recurring_payments(i.ledger.where("amount_cents < 0").join(paid, "entry_seq", "left_anti"))
+    return payments.payments_ahead(_payments(i), balances.closing_balance(i.ledger))
 
 
 # Customers ----------------------------------------------------------------------
@@ -634,3 +675,25 @@ def ledger_categories(spark: SparkSession, d: str) -> DataFrame:
     repeats = categories.repeat_categories(i.ledger, i.labels, i.lines)
     settled = categories.settled_categories(i.ledger, i.labels, repeats, _categorised(i))
     return categories.settle_ledger(settled, i.ledger, fresh_folder(spark, "book"))
+
+
+def review_queue(spark: SparkSession, d: str) -> DataFrame:
+    """What to label by hand next, so that each answer settles the most transactions."""
+    i = Inputs(spark, d)
+    made = _categorised(i)
+    repeats = categories.repeat_categories(i.ledger, i.labels, i.lines)
+    return categories.review_queue(i.ledger, categories.settled_categories(i.ledger, i.labels, repeats, made), made)
+
+
+def category_thresholds(spark: SparkSession, d: str) -> DataFrame:
+    """The confidence from which each category's predictions need no review."""
+    i = Inputs(spark, d)
+    known = t.categories(spark, d)
+    result, _ = _trained(i)
+    return categories.category_thresholds(categories.held_out_predictions(result.model, i.labels, i.lines, known), known)
+
+
+def doubtful_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Manual labels that contradict most labels of the same payee."""
+    i = Inputs(spark, d)
+    return categories.doubtful_labels(i.labels, i.lines)
