@@ -680,9 +680,12 @@ def ledger_categories(spark: SparkSession, d: str) -> DataFrame:
 def review_queue(spark: SparkSession, d: str) -> DataFrame:
     """What to label by hand next, so that each answer settles the most transactions."""
     i = Inputs(spark, d)
-    made = _categorised(i)
+    book = fresh_folder(spark, "book")
+    _categorised(i).write.parquet(f"{book}/categories")  # scored once for the steps that read it
+    made = spark.read.parquet(f"{book}/categories")
     repeats = categories.repeat_categories(i.ledger, i.labels, i.lines)
-    return categories.review_queue(i.ledger, categories.settled_categories(i.ledger, i.labels, repeats, made), made)
+    categories.settled_categories(i.ledger, i.labels, repeats, made).write.parquet(f"{book}/settled")
+    return categories.review_queue(i.ledger, spark.read.parquet(f"{book}/settled"), made)
 
 
 def category_thresholds(spark: SparkSession, d: str) -> DataFrame:
