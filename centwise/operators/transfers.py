@@ -2,20 +2,15 @@
 
 On one day, a debit and a credit of the same absolute amount in two
 accounts of one owner are a transfer. Within a group (owner, day, amount)
-the k-th debit pairs with the k-th credit, both counted by ``entry_seq``:
-one grouping by (owner, day, amount, k) brings the two together.
+the k-th debit pairs with the k-th credit, both counted by ``entry_seq``.
+Counting and pairing share one shuffle by (owner, day, amount).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from centwise.operators.ordering import number_within
-
-# Rows per bucket when counting inside one (owner, day, amount) group.
-ENTRY_BUCKET = 4096
-
 
 def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
     """Pairs of opposite rows of one owner, day and amount, in different accounts."""
@@ -32,17 +27,11 @@ def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
             "account_name",
         )
     )
-    group = ["owner_id", "txn_date", "amount_cents", "_debit"]
-    numbered = number_within(
-        rows,
-        by=group,
-        order=[F.col("entry_seq")],
-        buckets=[("_block", F.floor(F.col("entry_seq") / ENTRY_BUCKET), True)],
-        name="_k",
-    )
-    key = ["owner_id", "txn_date", "amount_cents", "_k"]
+    group = ["owner_id", "txn_date", "amount_cents"]
     out, into = F.col("_debit"), ~F.col("_debit")
-    pairs = numbered.groupBy(*key).agg(
+    so_far = Window.partitionBy(*group).orderBy("entry_seq").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rows.withColumn("_k", F.when(out, F.count_if(out).over(so_far)).otherwise(F.count_if(into).over(so_far)))
+    pairs = numbered.groupBy(*group, "_k").agg(
         F.max(F.when(out, F.col("entry_seq"))).alias("debit_entry"),
         F.max(F.when(into, F.col("entry_seq"))).alias("credit_entry"),
         F.max(F.when(out, F.col("account_name"))).alias("from_account"),

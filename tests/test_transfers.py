@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from centwise.operators.transfers import internal_transfers, without_transfers
 
 DAY = date(2024, 3, 5)
@@ -31,3 +33,12 @@ def test_both_sides_in_one_account_are_no_transfer(spark):
 def test_three_accounts_pair_in_ledger_order(spark):
     entries = [(1, -300, "A"), (2, -300, "B"), (3, 300, "C"), (4, 300, "A")]
     assert _pairs(spark, entries) == ([(1, 3, "A", "C"), (2, 4, "B", "A")], [])
+
+
+def test_pairing_moves_rows_once(spark, capsys):
+    ledger = _book(spark, [(1, -500, "a"), (2, 500, "b"), (3, -500, "b"), (4, 500, "a")])
+    owners = spark.createDataFrame([("a", 1), ("b", 1)], "account_name string, owner_id bigint")
+    pairs = internal_transfers(ledger, F.broadcast(owners))
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted((r.debit_entry, r.credit_entry) for r in pairs.collect()) == [(1, 2), (3, 4)]
