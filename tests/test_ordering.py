@@ -36,6 +36,13 @@ def test_number_globally_is_dense_and_ordered(spark):
     assert [r.n for r in ordered] == list(range(11, 11 + len(got)))
 
 
+def test_number_globally_leaves_out_marked_places(spark):
+    rows = [(1, False), (2, False), (2, True), (3, False), (3, False), (4, True)]
+    df = spark.createDataFrame(rows, "pos bigint, gone boolean").repartition(3)
+    got = number_globally(df, [F.col("pos")], "n", partitions=2, marked="gone").collect()
+    assert sorted((r.n, r.pos) for r in got) == [(1, 1), (2, 3), (3, 3)]
+
+
 def test_running_max_before(spark):
     df = _data(spark, n=800).withColumn("v", (F.col("pos") * 7919) % 1000)
     ours = running_max_before(df, ["g"], [F.col("day"), F.col("pos")], ("_b", F.floor(F.col("day") / 4)), "v", "m")
