@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.text import column, n_words
+from centwise.operators.ordering import number_globally
 
 #: Hash ranges per source: a source's running total is summed by range, then inside each range.
 RANGES = 4096
@@ -57,8 +58,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame
     input with the names added are replaced. The result depends on the rows
     alone, not on their order.
     """
+    # Columns keep apart from those added here by position; those not asked for, such as texts, are not moved.
     sized = docs.select(
-        F.struct(*[column(c) for c in docs.columns]).alias("row"),
+        *[column(c).alias(f"row_{i}") for i, c in enumerate(docs.columns)],
         F.col("source").alias("of"),
         n_words(F.col("text")).alias("size"),
         F.xxhash64("doc_id", F.lit("mix")).alias("hashed"),
@@ -93,10 +95,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame
         "taken": F.col("copies") * F.col("size"),
         "positions": F.when(F.col("copies") > 0, places).otherwise(F.array().cast("array<double>")),
     }
-    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in added]
+    kept = [F.col(f"row_{i}").alias(c) for i, c in enumerate(docs.columns) if c.lower() not in added]
     return taken.select(*kept, *[c.alias(n) for n, c in added.items()])
 
 
+def first_places(docs: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame:
+    """The documents in the order in which training first meets them, those not taken last.
+
+    Adds the columns of ``mix_sources``, with ``first_position`` (0 to 1) and
+    ``first_place``: the number, from 1, of the document's first copy among all
+    copies of all sources, sorted by training position. Both are null for documents
+    that are not taken. ``docs`` has ``doc_id``, ``source`` and ``text``.
+    """
+    mixed = mix_sources(docs, weights, most).drop("text")
+    copies = mixed.select("*", F.posexplode_outer("positions").alias("copy", "first_position"))
+    order = [F.col("first_position").asc_nulls_last(), F.xxhash64("doc_id").asc(), F.col("copy").asc()]
+    placed = number_globally(copies, order, "first_place")
+    place = F.when(F.col("first_position").isNotNull(), F.col("first_place"))
+    return placed.where("coalesce(copy, 0) = 0").withColumn("first_place", place).drop("copy")
+
+
 def training_order(docs: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame:
     """The mix itself: each document once per copy, sorted by the column ``training_position`` (0 to 1).
 

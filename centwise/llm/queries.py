@@ -14,7 +14,7 @@ from centwise.llm.fuzzy_lines import drop_similar_lines
 from centwise.llm.hard_negatives import mine_hard_negatives
 from centwise.llm.infill import fill_in_middle, original_text
 from centwise.llm.jaccard_join import jaccard_components
-from centwise.llm.mixing import mix_sources
+from centwise.llm.mixing import first_places
 from centwise.llm.neighbours import search, usable_vectors
 from centwise.llm.quality import score_quality, train
 from centwise.llm.repeated_passages import remove_repeats
@@ -69,11 +69,10 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document a mix takes that gives sources weights 1, 2, 3, repeating."""
+    """A mix that gives sources weights 1, 2, 3, repeating: each document's words in it and its place there."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(docs, source_weights(docs))
-    first = F.element_at("positions", F.when(F.size("positions") > 0, 1))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position"))
+    mixed = first_places(docs, source_weights(docs))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_position", "first_place")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

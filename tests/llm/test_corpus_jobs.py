@@ -197,6 +197,20 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix_sources(empty, weights).count() == 0
 
 
+def test_documents_are_placed_among_all_copies_of_the_mix(spark, docs):
+    weights = spark.createDataFrame([("s0", 1.0, 1.0), ("s1", 4.0, 0.0), ("s2", 1.0, 5.0), (None, 9.0, 9.0)], "source string, start_weight double, end_weight double")
+    rows = mixing.first_places(docs, weights).collect()
+    copies = sorted(p for r in rows for p in r["positions"])
+    assert len(rows) == docs.count() and len(copies) > len([r for r in rows if r["copies"]])
+    for r in rows:
+        if r["copies"]:
+            assert r["first_position"] == min(r["positions"]) == copies[r["first_place"] - 1]
+        else:
+            assert r["first_place"] is None and r["first_position"] is None
+    places = [r["first_place"] for r in rows if r["copies"]]
+    assert len(set(places)) == len(places)
+
+
 def test_shards_keep_the_training_order(spark, docs):
     mix = corpus_pipeline.mixed(spark, docs, "").checkpoint()
     rows = corpus_pipeline.sharded(spark, mix, "").collect()
