@@ -8,13 +8,16 @@ Counting and pairing share one shuffle by (owner, day, amount).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
-    """Pairs of opposite rows of one owner, day and amount, in different accounts."""
-    rows = (
+def _movements(ledger: DataFrame, owners: DataFrame, *further: str) -> DataFrame:
+    """What pairing needs of every row that moves money of a known owner, and ``further`` columns.
+
+    ``amount_cents`` is without sign.
+    """
+    return (
         ledger.filter(F.col("amount_cents") != 0)
         .join(owners, "account_name")
         .filter(F.col("owner_id").isNotNull())
@@ -25,8 +28,14 @@ def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
             (F.col("amount_cents") < 0).alias("_debit"),
             "entry_seq",
             "account_name",
+            *further,
         )
     )
+
+
+def internal_transfers(ledger: DataFrame, owners: DataFrame) -> DataFrame:
+    """Pairs of opposite rows of one owner, day and amount, in different accounts."""
+    rows = _movements(ledger, owners)
     group = ["owner_id", "txn_date", "amount_cents"]
     out, into = F.col("_debit"), ~F.col("_debit")
     so_far = Window.partitionBy(*group).orderBy("entry_seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -54,15 +63,17 @@ def unpaired_candidates(ledger: DataFrame, owners: DataFrame, transfers: DataFra
 
     That is, on the same day it has a row of the same size and opposite sign. Of each
     side of a group only its first and last account name are needed to tell whether
-    one differs from a row's own, so no rows are compared in pairs.
+    one differs from a row's own, so no rows are compared in pairs. The ledger is
+    shuffled once for this; only rows that could be matched meet the transfers.
     """
-    rows = ledger.where("amount_cents != 0").join(owners.where("owner_id is not null"), "account_name").select(
-        "entry_seq", "owner_id", "txn_date", "account_name", "amount_cents", "description"
-    )
-    sides = rows.groupBy("owner_id", "txn_date", "amount_cents").agg(
-        F.min("account_name").alias("_low"), F.max("account_name").alias("_high")
-    )
-    other = sides.withColumn("amount_cents", -F.col("amount_cents"))
-    open_rows = without_transfers(rows, transfers).join(other, ["owner_id", "txn_date", "amount_cents"])
-    differs = (F.col("_low") != F.col("account_name")) | (F.col("_high") != F.col("account_name"))
-    return open_rows.where(differs).select("entry_seq", "owner_id", "txn_date", "account_name", "amount_cents", "description")
+    group = Window.partitionBy("owner_id", "txn_date", "amount_cents")
+    out, name = F.col("_debit"), F.col("account_name")
+
+    def other(edge) -> Column:
+        """The first or last account name of the group's opposite side."""
+        return F.when(out, edge(F.when(~out, name)).over(group)).otherwise(edge(F.when(out, name)).over(group))
+
+    edges = _movements(ledger, owners, "description").withColumns({"_low": other(F.min), "_high": other(F.max)})
+    could = edges.where(F.col("txn_date").isNotNull() & ((F.col("_low") != name) | (F.col("_high") != name)))
+    signed = F.when(out, -F.col("amount_cents")).otherwise(F.col("amount_cents")).alias("amount_cents")
+    return without_transfers(could, transfers).select("entry_seq", "owner_id", "txn_date", "account_name", signed, "description")

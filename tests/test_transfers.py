@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from centwise.operators.transfers import internal_transfers, without_transfers
+from centwise.operators.transfers import internal_transfers, unpaired_candidates, without_transfers
 
 DAY = date(2024, 3, 5)
 
@@ -42,3 +42,15 @@ def test_pairing_moves_rows_once(spark, capsys):
     pairs.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert sorted((r.debit_entry, r.credit_entry) for r in pairs.collect()) == [(1, 2), (3, 4)]
+
+
+def test_open_candidates_move_whole_rows_once(spark, capsys):
+    entries = [(1, -500, "a"), (2, 500, "b"), (3, -500, "b"), (4, -70, "a"), (5, 70, "a")]
+    ledger = _book(spark, entries).withColumn("description", F.concat(F.lit("made up "), "entry_seq"))
+    owners = F.broadcast(spark.createDataFrame([("a", 1), ("b", 1)], "account_name string, owner_id bigint"))
+    found = unpaired_candidates(ledger, owners, internal_transfers(ledger, owners))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(owner_id") == 2  # one pairs, one finds candidates
+    assert found.collect() == []
+    found = unpaired_candidates(ledger, owners, internal_transfers(ledger.where("entry_seq > 9"), owners))
+    assert sorted((r.entry_seq, r.amount_cents, r.description) for r in found.collect()) == [(1, -500, "made up 1"), (2, 500, "made up 2")]
