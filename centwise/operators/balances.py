@@ -88,19 +88,21 @@ def net_worth_by_group(ledger: DataFrame, groups: DataFrame, group: str) -> Data
 def balance_matrix(ledger: DataFrame, accounts: list[str] | None = None, most: int = 5000) -> DataFrame:
     """Wide closing balances: one row per day, one column per account name.
 
-    Without ``accounts``, all accounts of the ledger become columns, in name order;
-    more than ``most`` are an error, as a wide table can't hold them (name some, or
-    use ``closing_balance``, the same cells as rows). Cells of days without rows are
-    null. Column names ignore case, so an account whose name is taken by an earlier
+    Without ``accounts``, all accounts of the ledger are shown, in name order. A table
+    can't be wider than some thousand columns: accounts after the first ``most`` share
+    a last column ``other_accounts``, which maps account names to the day's balances
+    (null on days when none of them has one). Cells of days without rows are null. Column names ignore case, so an account whose name is taken by an earlier
     column has its number among such names added, as in ``savings (2)``.
     """
-    closing = closing_balance(ledger)
+    closing, others = closing_balance(ledger), None
     if accounts is None:
         named = ledger.where("account_name is not null").select("account_name").distinct()
-        accounts = [row.account_name for row in named.limit(most + 1).collect()]
+        accounts = [row.account_name for row in named.orderBy("account_name").limit(most + 1).collect()]
         if len(accounts) > most:
-            raise ValueError(f"the ledger has more than {most} accounts; name those that the table should show")
-    accounts, taken, columns = sorted(set(accounts)), {"txn_date"}, []
+            beyond = closing.where(F.col("account_name") >= accounts.pop())
+            entries = F.collect_list(F.struct("account_name", "balance_cents"))
+            others = beyond.groupBy(F.col("txn_date").alias("_day")).agg(F.map_from_entries(entries).alias("other_accounts"))
+    accounts, taken, columns = sorted(set(accounts)), {"txn_date", "other_accounts" if others else "txn_date"}, []
     for account in accounts:
         name, n = account, 1
         while name.lower() in taken:
@@ -109,7 +111,11 @@ def balance_matrix(ledger: DataFrame, accounts: list[str] | None = None, most: i
         taken.add(name.lower())
         columns.append(name)
     cells = closing.where(F.col("account_name").isin(accounts)).groupBy("txn_date").pivot("account_name", accounts)
-    return cells.agg(F.first("balance_cents")).toDF("txn_date", *columns)
+    table = cells.agg(F.first("balance_cents")).toDF("txn_date", *columns)
+    if others is None:
+        return table
+    days = table.withColumnRenamed("txn_date", "_date").join(others, F.col("_date").eqNullSafe(F.col("_day")), "full")
+    return days.withColumn("_date", F.coalesce("_date", "_day")).drop("_day").withColumnRenamed("_date", "txn_date")
 
 
 def _spans(closing: DataFrame, end) -> DataFrame:

@@ -149,8 +149,10 @@ def test_balance_matrix_of_two_accounts_and_three_days(spark):
     days = [date(f"2024-01-0{d}") for d in (1, 2, 3)]
     assert [tuple(r) for r in found.orderBy("txn_date").collect()] == [(days[0], 9, None), (days[1], None, 5), (days[2], 10, 6)]
     assert balances.balance_matrix(ledger, ["main"]).columns == ["txn_date", "main"]
-    with pytest.raises(ValueError, match="more than 1 accounts"):
-        balances.balance_matrix(ledger, most=1)
+    narrow = balances.balance_matrix(ledger, most=1)
+    assert narrow.columns == ["txn_date", "Main", "other_accounts"]
+    rows = [tuple(r) for r in narrow.orderBy("txn_date").collect()]
+    assert rows == [(days[0], 9, None), (days[1], None, {"main": 5}), (days[2], 10, {"main": 6})]
 
 
 def test_left_over_sides_of_transfers(spark):
