@@ -58,6 +58,34 @@ def test_withdrawal_leaves_the_ledger_that_the_other_uploads_make(spark):
     assert again.isEmpty()
 
 
+def test_withdrawal_sorts_only_uploads_that_get_rows_back(spark, monkeypatch):
+    uploads = [(i, f"{i}.csv", "A", "current", 1, at(8 + i)) for i in (1, 2, 3)]
+    uploads = spark.createDataFrame(uploads, UPLOADS_DDL)
+    entries = book(
+        spark,
+        ("2024-01-01", 9, 9, "pay", None),
+        ("2024-01-02", -1, 8, "bun", 1),
+        ("2024-01-02", -2, 6, "tea", 2),
+        ("2024-01-03", -2, 4, "jam", 2),  # taken out by hand below, which leaves a gap
+        ("2024-01-04", -2, 2, "oil", 2),
+        ("2024-01-05", -1, 1, "fig", 3),
+        ("2024-01-06", -1, 0, "nut", 3),
+    ).where("description != 'jam'")
+    bun = (date("2024-01-02"), -1, "bun", 8, "A", "current")
+    changes = [(1, 2, "removed", *bun), (2, 9, "restored", *bun)]
+    columns = "upload_id bigint, line_no bigint, change string, txn_date date, amount_cents bigint, description string, balance_cents bigint, account_name string, account_type string"
+    ranked, number = [], corrections.number_globally
+
+    def counted(found, *args, **kwargs):
+        ranked.append(found.count())
+        return number(found, *args, **kwargs)
+
+    monkeypatch.setattr(corrections, "number_globally", counted)
+    after = corrections.ledger_after_withdrawal(entries, uploads, spark.createDataFrame(changes, columns))
+    assert rows(after.select("entry_seq", "description"), "entry_seq") == [(1, "pay"), (2, "bun"), (3, "tea"), (4, "oil"), (5, "fig"), (6, "nut")]
+    assert ranked == [3]
+
+
 def test_thresholds_accept_ties_together(spark):
     scored = [("food", "food", 0.9)] * 19 + [("rent", "food", 0.9)] + [("rent", "food", 0.8), ("food", "food", 0.7)]
     scored += [("food", "rent", 0.99), ("rent", "rent", 0.5)]
