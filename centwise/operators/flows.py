@@ -57,17 +57,18 @@ def sum_across_accounts(flows: DataFrame) -> DataFrame:
 
 
 def _daily_total(rows: DataFrame, name: str) -> DataFrame:
-    daily = rows.groupBy("txn_date").agg(F.sum("amount_cents").alias(f"{name}_cents"))
+    cents = F.col("amount_cents") * F.col("n_rows") if "n_rows" in rows.columns else F.col("amount_cents")
+    daily = rows.groupBy("txn_date").agg(F.sum(cents).alias(f"{name}_cents"))
     return daily.withColumn(name, to_units(F.col(f"{name}_cents")))
 
 
 def daily_expenses(ledger: DataFrame) -> DataFrame:
-    """Money spent per day across all accounts, as negative amounts."""
+    """Money spent per day across all accounts, as negative amounts; ``n_rows``, if any, says how often a row counts."""
     return _daily_total(ledger.filter(_money_out()), "expenses")
 
 
 def daily_income(ledger: DataFrame) -> DataFrame:
-    """Money received per day across all accounts."""
+    """Money received per day across all accounts; ``n_rows`` as in ``daily_expenses``."""
     return _daily_total(ledger.filter(_money_in()), "income")
 
 

@@ -58,6 +58,19 @@ def without_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     return ledger.join(sides, "entry_seq", "left_anti")
 
 
+def amounts_without_transfers(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per day and amount, how often the ledger holds it outside transfers.
+
+    ``txn_date, amount_cents, n_rows`` as ``without_transfers`` would leave them. Both
+    sides of the transfers are counted off instead of looked up, so rows are combined
+    before the shuffle and the ledger isn't joined with the transfers.
+    """
+    day, cents = F.col("txn_date"), F.col("amount_cents")
+    sides = transfers.select(day, F.explode(F.array(cents, -cents)).alias("amount_cents"), F.lit(-1).alias("_n"))
+    rows = ledger.select(day, cents, F.lit(1).alias("_n")).unionByName(sides)
+    return rows.groupBy("txn_date", "amount_cents").agg(F.sum("_n").alias("n_rows")).where("n_rows > 0")
+
+
 def unpaired_candidates(ledger: DataFrame, owners: DataFrame, transfers: DataFrame) -> DataFrame:
     """Rows outside all ``transfers`` that another account of their owner could match.
 

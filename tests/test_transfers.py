@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from centwise.operators.transfers import internal_transfers, unpaired_candidates, without_transfers
+from centwise.operators.flows import daily_expenses, daily_income
+from centwise.operators.transfers import amounts_without_transfers, internal_transfers, unpaired_candidates, without_transfers
 
 DAY = date(2024, 3, 5)
 
@@ -54,3 +55,15 @@ def test_open_candidates_move_whole_rows_once(spark, capsys):
     assert found.collect() == []
     found = unpaired_candidates(ledger, owners, internal_transfers(ledger.where("entry_seq > 9"), owners))
     assert sorted((r.entry_seq, r.amount_cents, r.description) for r in found.collect()) == [(1, -500, "made up 1"), (2, 500, "made up 2")]
+
+
+def test_daily_series_do_not_look_up_each_row(spark, capsys):
+    entries = [(1, -500, "a"), (2, 500, "b"), (3, -500, "a"), (4, -70, "a"), (5, -70, "b"), (6, 90, "b")]
+    ledger = _book(spark, entries)
+    owners = F.broadcast(spark.createDataFrame([("a", 1), ("b", 1)], "account_name string, owner_id bigint"))
+    left = amounts_without_transfers(ledger, internal_transfers(ledger, owners))
+    spent, received = daily_expenses(left), daily_income(left)
+    spent.explain()
+    assert "Exchange hashpartitioning(entry_seq" not in capsys.readouterr().out
+    assert [r.expenses_cents for r in spent.collect()] == [-640]
+    assert [r.income_cents for r in received.collect()] == [90]
